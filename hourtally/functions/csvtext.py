@@ -1,9 +1,12 @@
 """CSV lines as Spark column expressions: splitting, unquoting and quoting.
 
-Fields are split at commas outside double quotes (a comma is outside when an
-even number of quotes precedes it).  A field enclosed in quotes loses them
-and its doubled quotes become one.  An unbalanced quote runs to the end of
-the line, as most CSV readers treat it.
+Fields are split at commas outside double quotes: a field is a run of
+characters other than comma and quote, quoted segments ``"..."`` (which may
+hold commas), and at most one unterminated quote running to the end of the
+line.  A field enclosed in quotes loses them and its doubled quotes become
+one.  With a comma put in front of the line, every field is the text after
+one comma, so a single left-to-right regular-expression scan yields all
+fields, empty ones included, in linear time.
 """
 
 from __future__ import annotations
@@ -11,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of quotes up to the end of the line.
-_SPLIT_RE = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One comma and the field after it (possessive, so long lines never backtrack).
+FIELD_RE = r',((?:[^,"]++|"[^"]*+"|"[^"]*+$)*+)'
 _NEEDS_QUOTES_RE = r'[,"\r\n]'
 
 
@@ -23,9 +26,7 @@ def strip_cr(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """ARRAY<STRING> of the unquoted fields of one CSV line."""
-    quotes = F.length(line) - F.length(F.regexp_replace(line, '"', ""))
-    closed = F.when(quotes % 2 == 1, F.concat(line, F.lit('"'))).otherwise(line)
-    raw = F.split(closed, _SPLIT_RE, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_RE), 1)
 
     def unquote(f: Column) -> Column:
         enclosed = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')

@@ -72,24 +72,24 @@ def format_wall_clock(ts_s: Column, tz: str, pattern: str = "yyyy-MM-dd'T'HH:mm:
     return F.date_format(wall_clock(ts_s, tz), pattern)
 
 
-def _group(text: Column, regex: str, idx: int) -> Column:
-    return F.regexp_extract(text, regex, idx)
+def duration_seconds(text: Column) -> Column:
+    """Signed seconds of a duration such as ``-2h30m``; null when ``text`` is not one.
+
+    The digit groups and their units are read with two regular-expression
+    scans and summed with a higher-order function; a group or a sum that
+    overflows 64 bits makes the value null.
+    """
+    digits = F.regexp_extract_all(text, F.lit(r"([0-9]+)[wdhms]"), 1)
+    units = F.regexp_extract_all(text, F.lit(r"[0-9]+([wdhms])"), 1)
+    unit_s = F.create_map(*[x for u, n in UNIT_SECONDS.items() for x in (F.lit(u), F.lit(n).cast("long"))])
 
+    def add(acc, pair):
+        return F.try_add(acc, F.try_multiply(pair["d"].try_cast("long"), F.element_at(unit_s, pair["u"])))
 
-def duration_seconds(text: Column) -> Column:
-    """Signed seconds of a duration such as ``-2h30m``; null when ``text`` is not one."""
-    total = F.lit(0).cast("long")
-    for idx, unit in enumerate("wdhms", start=2):
-        digits = _group(text, DURATION_RE, idx)
-        part = F.try_multiply(F.coalesce(F.nullif(digits, F.lit("")).try_cast("long"), F.lit(0).cast("long")),
-                              F.lit(UNIT_SECONDS[unit]).cast("long"))
-        total = F.try_add(total, part)
-    sign = F.when(_group(text, DURATION_RE, 1) == "-", F.lit(-1).cast("long")).otherwise(F.lit(1).cast("long"))
-    # Every digit group must convert; an overflowing group makes the whole value null.
-    groups_ok = F.lit(True)
-    for idx in range(2, 7):
-        digits = _group(text, DURATION_RE, idx)
-        groups_ok = groups_ok & ((digits == "") | digits.try_cast("long").isNotNull())
+    pairs = F.arrays_zip(digits.alias("d"), units.alias("u"))
+    total = F.aggregate(pairs, F.lit(0).cast("long"), add)
+    groups_ok = F.forall(digits, lambda d: d.try_cast("long").isNotNull())
+    sign = F.when(text.startswith("-"), F.lit(-1).cast("long")).otherwise(F.lit(1).cast("long"))
     is_duration = text.rlike(DURATION_RE) & text.rlike(DURATION_HAS_UNIT_RE)
     return F.when(is_duration & groups_ok, F.try_multiply(total, sign))
 
@@ -97,21 +97,17 @@ def duration_seconds(text: Column) -> Column:
 def iso_seconds(text: Column) -> Column:
     """Epoch seconds of an ISO-8601 date or date-time; null when ``text`` is not one.
 
-    A missing zone means UTC; a fraction of a second is dropped.
+    A missing zone means UTC and a fraction of a second is dropped.  The
+    text is brought to the single form ``yyyy-MM-ddTHH:mm:ss<zone>`` and
+    parsed strictly, so impossible dates and times give null.
     """
-    y, mo, d = (_group(text, ISO_RE, i) for i in (1, 2, 3))
-    hh, mi, ss, zone = (_group(text, ISO_RE, i) for i in (4, 5, 6, 7))
-    day = F.unix_date(F.try_to_date(F.concat_ws("-", y, mo, d), "yyyy-MM-dd")).cast("long")
-    h = F.coalesce(F.nullif(hh, F.lit("")).cast("long"), F.lit(0).cast("long"))
-    m = F.coalesce(F.nullif(mi, F.lit("")).cast("long"), F.lit(0).cast("long"))
-    s = F.coalesce(F.nullif(ss, F.lit("")).cast("long"), F.lit(0).cast("long"))
-    zone_sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    zh = F.when(zone.rlike("^[+-]"), F.substring(zone, 2, 2).cast("long")).otherwise(F.lit(0).cast("long"))
-    zm = F.when(zone.rlike("^[+-]"), F.substring(zone, 5, 2).cast("long")).otherwise(F.lit(0).cast("long"))
-    offset = zone_sign * (zh * HOUR + zm * 60)
-    valid = (text.rlike(ISO_RE) & day.isNotNull() & (h < 24) & (m < 60) & (s < 60)
-             & (zh < 24) & (zm < 60))
-    return F.when(valid, day * DAY + h * HOUR + m * 60 + s - offset)
+    no_fraction = F.regexp_replace(text, r"\.[0-9]+", "")
+    with_time = F.when(F.length(no_fraction) == 10, F.concat(no_fraction, F.lit("T00:00:00")))\
+        .otherwise(F.regexp_replace(no_fraction, " ", "T"))
+    with_zone = F.when(with_time.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), with_time)\
+        .otherwise(F.concat(with_time, F.lit("Z")))
+    parsed = F.try_to_timestamp(with_zone, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
+    return F.when(text.rlike(ISO_RE), F.unix_seconds(parsed))
 
 
 def epoch_seconds(text: Column) -> Column:

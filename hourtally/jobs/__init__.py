@@ -301,7 +301,7 @@ def stage_messages_to_csv(spark: SparkSession, root: str, topic: str = messages.
     """One topic's valid messages staged as a CSV file in message order, read back numbered."""
     folder = new_run_folder(spark, "stage-messages")
     decoded = messages.decode_messages(_messages(spark, root).where(F.col("topic") == topic))
-    staging.write_staging_file(decoded.orderBy("message_id"), folder)
+    staging.write_staging_file(decoded, folder, order_by=("message_id",))
     return staging.number_lines(staging.read_staging_lines(spark, folder)).select("line_no", "line")
 
 

@@ -80,23 +80,33 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "file_id", "batch_id", "line_no", "reason"))
 
 
+def line_text(rows: DataFrame):
+    """Staging line ``ts_s,user_id,spend`` with minimal quoting, as a column."""
+    return F.concat_ws(",", F.col("ts_s").cast("string"), quote_field(F.col("user_id")),
+                       amount_text(F.col("spend")))
+
+
 def csv_line(rows: DataFrame) -> DataFrame:
-    """Render purchases as staging lines ``ts_s,user_id,spend`` with minimal quoting."""
-    return rows.select(F.concat_ws(",", F.col("ts_s").cast("string"), quote_field(F.col("user_id")),
-                                   amount_text(F.col("spend"))).alias("line"))
+    """Render purchases as staging lines."""
+    return rows.select(line_text(rows).alias("line"))
 
 
-def write_staging_file(rows: DataFrame, folder: str) -> None:
+def write_staging_file(rows: DataFrame, folder: str, order_by: tuple[str, ...] = ()) -> None:
     """Write purchases as one CSV staging file with a header, replacing the previous one.
 
-    Lines are rendered by :func:`csv_line`, so spaces in user ids are kept
-    and quoting is minimal.  A staging file is one sequential text: the
-    rendering runs in parallel, and a single task writes the file, header
-    first (the header's partition precedes the rows' in the union).
+    Lines keep spaces in user ids and quote minimally.  A staging file is one
+    sequential text: lines are rendered in parallel, then one task sorts and
+    writes them -- the header first, then rows in ``order_by`` order (any
+    order when empty).
     """
     spark = rows.sparkSession
-    header = spark.createDataFrame([(HEADER,)], "line string")
-    header.unionAll(csv_line(rows)).coalesce(1).write.mode("overwrite").text(folder)
+    keys = [F.col(c) for c in order_by]
+    lines = rows.select(line_text(rows).alias("line"), F.lit(1).alias("_first"), *keys)
+    header = spark.createDataFrame([(HEADER, 0)], "line string, _first int")
+    for c in order_by:
+        header = header.withColumn(c, F.lit(None).cast(lines.schema[c].dataType))
+    (header.unionByName(lines).repartition(1).sortWithinPartitions("_first", *order_by)
+     .select("line").write.mode("overwrite").text(folder))
 
 
 def read_staging_lines(spark, folder: str) -> DataFrame:

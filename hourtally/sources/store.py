@@ -75,12 +75,12 @@ def write_datasets(purchases: DataFrame, hourly: DataFrame, totals: DataFrame, s
 
 def read_datasets(spark: SparkSession, store_root: str,
                   extra: tuple[tuple[str, T.DataType], ...] = ()) -> DataFrame:
-    """The three stored tables as one (dataset, ..., user_id, ts_s, spend) frame."""
+    """The three stored tables as one (..., dataset, user_id, ts_s, spend) frame."""
     keys = [n for n, _ in extra]
     out = None
     for name in DATASETS:
         value_type = T.DecimalType(18, 2) if name == "list" else TOTAL
         df = read_stored(spark, dataset_path(store_root, name), value_type, extra).select(
-            F.lit(name).alias("dataset"), *keys, "user_id", "ts_s", F.col("spend").cast(TOTAL).alias("spend"))
+            *keys, F.lit(name).alias("dataset"), "user_id", "ts_s", F.col("spend").cast(TOTAL).alias("spend"))
         out = df if out is None else out.unionByName(df)
     return out
