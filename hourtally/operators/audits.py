@@ -15,7 +15,8 @@ from hourtally.operators.windows import rows_in_windows, scheduled
 from hourtally.schema import TOTAL
 from hourtally.session import broadcast_if_small
 
-_ZERO = F.lit(0).cast(TOTAL)
+def _zero():
+    return F.lit(0).cast(TOTAL)
 
 
 def same_second_versions(tx: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def same_second_versions(tx: DataFrame) -> DataFrame:
     return (tx.where(F.col("ts_s").isNotNull())
             .groupBy("user_id", "ts_s")
             .agg(F.count("*").alias("rows"), F.countDistinct("spend").alias("distinct_amounts"),
-                 F.coalesce(F.sum("spend"), _ZERO).cast(TOTAL).alias("spend"))
+                 F.coalesce(F.sum("spend"), _zero()).cast(TOTAL).alias("spend"))
             .where(F.col("rows") > 1))
 
 
@@ -38,7 +39,7 @@ def batch_boundary_losses(tx: DataFrame, batch_runs: DataFrame) -> DataFrame:
                 .agg(F.count("*").alias("rows"), F.sum("spend").alias("spend")))
     return (b.join(on_bound, "boundary_s", "left")
             .select("boundary_s", F.coalesce("rows", F.lit(0).cast("long")).alias("rows"),
-                    F.coalesce("spend", _ZERO).cast(TOTAL).alias("spend")))
+                    F.coalesce("spend", _zero()).cast(TOTAL).alias("spend")))
 
 
 def late_arrivals_by_batch(tx: DataFrame, batch_runs: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def late_arrivals_by_batch(tx: DataFrame, batch_runs: DataFrame) -> DataFrame:
     return (runs.select("batch_id").join(per_batch, "batch_id", "left")
             .select("batch_id", F.coalesce("rows", F.lit(0).cast("long")).alias("rows"),
                     F.coalesce("late_rows", F.lit(0).cast("long")).alias("late_rows"),
-                    F.coalesce("late_spend", _ZERO).cast(TOTAL).alias("late_spend"),
+                    F.coalesce("late_spend", _zero()).cast(TOTAL).alias("late_spend"),
                     "max_delay_s"))
 
 
@@ -67,6 +68,6 @@ def late_hour_corrections(tx: DataFrame, batch_runs: DataFrame) -> DataFrame:
         closed="left", window_cols=("batch_id", "from_s", "to_s", "started_ts"))
     on_time = F.col("ingest_ts") <= F.col("started_ts")
     return (rows.groupBy("user_id", bucket_start(F.col("ts_s"), HOUR).alias("hour_s"))
-            .agg(F.coalesce(F.sum(F.when(on_time, F.col("spend"))), _ZERO).cast(TOTAL).alias("on_time"),
+            .agg(F.coalesce(F.sum(F.when(on_time, F.col("spend"))), _zero()).cast(TOTAL).alias("on_time"),
                  F.sum("spend").cast(TOTAL).alias("final"))
             .where(F.col("on_time") != F.col("final")))
