@@ -97,60 +97,99 @@ def rows_in_ranges(requests: DataFrame, table: DataFrame, time_col: str = "ts_s"
             .drop("_hk"))
 
 
+# Each pyramid level merges this many blocks of the level below (a power of two).
+PYRAMID_FAN_BITS = 4
+
+
+def _pyramid_blocks_sql(levels: int, bits: int = PYRAMID_FAN_BITS) -> str:
+    """SQL generator listing the pyramid blocks that tile whole hours [_lo, _hi).
+
+    At level k blocks hold 2**(bits*k) hours.  Level k contributes the blocks
+    of [L_k, R_k) not inside a level k+1 block: [L_k, L_{k+1}*F) and
+    [R_{k+1}*F, R_k), or all of [L_k, R_k) once level k+1 holds none; so a
+    request touches at most 2*(F-1) blocks per level.
+    """
+    def lo(k):
+        return f"shiftright(_lo + shiftleft(1L, {bits} * ({k})) - 1, {bits} * ({k}))"
+
+    def hi(k):
+        return f"shiftright(_hi, {bits} * ({k}))"
+
+    def run(a, b):
+        return f"CASE WHEN {a} < {b} THEN sequence({a}, {b} - 1) ELSE array() END"
+
+    fan = 1 << bits
+    level = (f"transform(CASE WHEN {lo('k')} >= {hi('k')} THEN array() "
+             f"WHEN {lo('(k + 1)')} >= {hi('(k + 1)')} THEN {run(lo('k'), hi('k'))} "
+             f"ELSE concat({run(lo('k'), f'{lo('(k + 1)')} * {fan}')}, {run(f'{hi('(k + 1)')} * {fan}', hi('k'))}) END, "
+             f"b -> named_struct('lvl', k, 'blk', b))")
+    return f"explode(flatten(transform(sequence(0, {levels}), k -> {level}))) AS b"
+
+
 def range_totals(requests: DataFrame, table: DataFrame, time_col: str = "ts_s",
-                 value_col: str = "spend") -> DataFrame:
+                 value_col: str = "spend", with_bucket_start: bool = False) -> DataFrame:
     """(request_id, total): exact sum of ``value_col`` over the user's rows with
-    ``from_s <= time < to_s``; only requests with at least one such row appear."""
+    ``from_s <= time < to_s``; only requests with at least one such row appear.
+
+    With ``with_bucket_start`` a second column, ``bucket_total``, sums whole
+    hours whose start lies in [from_s, to_s) -- what an hourly rollup answers
+    -- from the same pyramid and edge join.
+    """
     rows = (table.where(F.col("user_id").isNotNull() & F.col(time_col).isNotNull()
                         & F.col(value_col).isNotNull())
             .select("user_id", F.col(time_col).alias("_t"), F.col(value_col).alias("_v")))
     extent = time_extent(rows, "_t")
     if extent is None:
-        return valid_requests(requests).select("request_id", F.lit(None).cast(TOTAL).alias("total")).limit(0)
+        empty = valid_requests(requests).select("request_id", F.lit(None).cast(TOTAL).alias("total"))
+        if with_bucket_start:
+            empty = empty.withColumn("bucket_total", F.lit(None).cast(TOTAL))
+        return empty.limit(0)
     lo, hi = extent
     base = lo // HOUR
     span = hi // HOUR - base + 1
-    levels = span.bit_length()
+    levels = -(-span.bit_length() // PYRAMID_FAN_BITS)
 
     hourly = (rows.groupBy("user_id", (floor_div(F.col("_t"), HOUR) - base).alias("_h"))
               .agg(F.sum("_v").alias("_s")))
-    pyramid = (hourly.select("user_id", "_h", "_s", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("lvl"))
-               .select("user_id", "lvl", F.expr("shiftright(_h, lvl)").alias("blk"), "_s")
+    pyramid = (hourly.select("user_id", "_h", "_s",
+                             F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("lvl"))
+               .select("user_id", "lvl", F.expr(f"shiftright(_h, {PYRAMID_FAN_BITS} * lvl)").alias("blk"), "_s")
                .groupBy("user_id", "lvl", "blk").agg(F.sum("_s").alias("_s")))
 
     req = (_clamped(requests, lo, hi)
            .withColumn("_lo", floor_div(F.col("_from") + (HOUR - 1), HOUR) - base)
            .withColumn("_hi", floor_div(F.col("_to"), HOUR) - base))
-    blocks = req.select("request_id", "user_id", F.expr(f"""
-        explode(filter(flatten(transform(sequence(0, {levels}), k -> array(
-            named_struct('lvl', k, 'blk', shiftright(_lo + shiftleft(1L, k) - 1, k),
-                         'ok', shiftright(_lo + shiftleft(1L, k) - 1, k) < shiftright(_hi, k)
-                               AND pmod(shiftright(_lo + shiftleft(1L, k) - 1, k), 2) = 1),
-            named_struct('lvl', k, 'blk', shiftright(_hi, k) - 1,
-                         'ok', shiftright(_lo + shiftleft(1L, k) - 1, k) < shiftright(_hi, k)
-                               AND pmod(shiftright(_hi, k), 2) = 1)))), b -> b.ok)) AS b"""))
-    blocks = blocks.select("request_id", "user_id", F.col("b.lvl").alias("lvl"), F.col("b.blk").alias("blk"))
-    whole_hours = blocks.join(pyramid, ["user_id", "lvl", "blk"]).select("request_id", "_s")
+    blocks = (req.select("request_id", "user_id", F.expr(_pyramid_blocks_sql(levels)))
+              .select("request_id", "user_id", F.col("b.lvl").alias("lvl"), F.col("b.blk").alias("blk")))
+    whole_hours = blocks.join(pyramid, ["user_id", "lvl", "blk"]).select(
+        "request_id", "_s", F.col("_s").alias("_bs"))
 
     # Partial hours at either end, summed from the rows of just those hours.
     left_h = floor_div(F.col("_from"), HOUR)
     right_h = floor_div(F.col("_to"), HOUR)
     left = F.struct(left_h.alias("h"), F.col("_from").alias("a"),
                     F.least(F.col("_to"), (left_h + 1) * HOUR).alias("b"),
-                    (F.pmod(F.col("_from"), F.lit(HOUR)) != 0).alias("ok"))
+                    (F.pmod(F.col("_from"), F.lit(HOUR)) != 0).alias("ok"), F.lit(False).alias("whole"))
     right = F.struct(right_h.alias("h"), (right_h * HOUR).alias("a"), F.col("_to").alias("b"),
-                     ((F.pmod(F.col("_to"), F.lit(HOUR)) != 0) & (right_h * HOUR >= F.col("_from"))).alias("ok"))
+                     ((F.pmod(F.col("_to"), F.lit(HOUR)) != 0) & (right_h * HOUR >= F.col("_from"))).alias("ok"),
+                     F.lit(True).alias("whole"))
     edges = (req.select("request_id", "user_id",
                         F.explode(F.filter(F.array(left, right), lambda s: s["ok"])).alias("e"))
              .select("request_id", "user_id", F.col("e.h").alias("_hh"), F.col("e.a").alias("_a"),
-                     F.col("e.b").alias("_b")))
+                     F.col("e.b").alias("_b"), F.col("e.whole").alias("_whole")))
     edge_rows = rows.withColumn("_hh", floor_div(F.col("_t"), HOUR))
+    in_segment = (F.col("_t") >= F.col("_a")) & (F.col("_t") < F.col("_b"))
+    # The right edge's hour starts inside the range, so a bucket-start total takes all of it.
     partial = (edge_rows.join(edges, ["user_id", "_hh"])
-               .where((F.col("_t") >= F.col("_a")) & (F.col("_t") < F.col("_b")))
-               .select("request_id", F.col("_v").alias("_s")))
-
-    return (whole_hours.unionByName(partial).groupBy("request_id")
-            .agg(F.sum("_s").cast(TOTAL).alias("total")))
+               .where(in_segment | F.col("_whole"))
+               .select("request_id", F.when(in_segment, F.col("_v")).alias("_s"),
+                       F.when(F.col("_whole"), F.col("_v")).alias("_bs")))
+
+    sums = whole_hours.unionByName(partial).groupBy("request_id")
+    if not with_bucket_start:
+        return (whole_hours.drop("_bs").unionByName(partial.drop("_bs").where(F.col("_s").isNotNull()))
+                .groupBy("request_id").agg(F.sum("_s").cast(TOTAL).alias("total")))
+    return sums.agg(F.sum("_s").cast(TOTAL).alias("total"), F.sum("_bs").cast(TOTAL).alias("bucket_total"))
 
 
 def totals_for_all(requests: DataFrame, totals: DataFrame) -> DataFrame:

@@ -64,15 +64,19 @@ def raw_totals(requests: DataFrame, tx: DataFrame) -> DataFrame:
 
 
 def rollup_vs_raw(requests: DataFrame, tx: DataFrame) -> DataFrame:
-    """Rollup-based and raw totals side by side, with their difference."""
+    """Rollup-based and raw totals side by side, with their difference.
+
+    Both come from one pass: whole hours from the hourly pyramid, then the
+    partial end hours counted to the second (raw) or whole (rollup).
+    """
     req = requests.where(F.col("user_id").isNotNull() & F.col("from_s").isNotNull()
                          & F.col("to_s").isNotNull())
-    hourly = hourly_spend(tx)
-    rollup = answer_sum(req, hourly).select("request_id", F.col("total").alias("rollup_total"))
-    raw = raw_totals(req, tx).select("request_id", F.col("total").alias("raw_total"))
-    return (raw.join(rollup, "request_id")
-            .select("request_id", "raw_total", "rollup_total",
-                    (F.col("rollup_total") - F.col("raw_total")).cast("decimal(29,2)").alias("gap")))
+    both = range_totals(req, tx.select("user_id", "ts_s", "spend"), "ts_s", "spend", with_bucket_start=True)
+    zero = F.lit(0).cast("decimal(28,2)")
+    return (req.select("request_id").join(both, "request_id", "left")
+            .select("request_id", F.coalesce("total", zero).alias("raw_total"),
+                    F.coalesce("bucket_total", zero).alias("rollup_total"))
+            .withColumn("gap", (F.col("rollup_total") - F.col("raw_total")).cast("decimal(29,2)")))
 
 
 __all__ = ["resolve_time_ranges", "of_kind", "answer_list", "answer_hour", "answer_sum",

@@ -1,10 +1,10 @@
 """Batch jobs that ingest purchases and maintain the three stored datasets.
 
-One batch run keeps the purchases of a window, writes them, and builds the
-hourly sums and user totals from the written purchases (read back with
-partition pruning) rather than from the source again: the source is decoded
-once, the write cuts the lineage, and an executor lost later recomputes
-from stored files, not from the raw input.
+Text inputs (JSON messages, CSV lines) are decoded once into Parquet tables
+-- valid rows and set-aside rows side by side -- and every later step reads
+those tables with column pruning and pushed filters.  The writes cut the
+lineage, so an executor lost later recomputes from stored files rather than
+by parsing text again.
 """
 
 from __future__ import annotations
@@ -36,14 +36,16 @@ def run_batch(purchases: DataFrame, store_root: str, from_s: int, to_s: int,
     """
     spark = purchases.sparkSession
     rows = usable(batch_rows(purchases.select("user_id", "ts_s", "spend"), from_s, to_s, closed))
-    list_path = store.dataset_path(store_root, "list")
-    store.write_day_partitioned(rows, list_path, mode)
-    written = usable(batch_rows(store.read_stored(spark, list_path, AMOUNT), from_s, to_s, closed))
-    hourly = hourly_spend(written)
-    totals = user_totals(hourly, to_s)
+    store.write_day_partitioned(rows, store.dataset_path(store_root, "list"), mode)
+    _write_rollups(hourly_spend(rows), store_root, to_s, mode)
+
+
+def _write_rollups(hourly: DataFrame, store_root: str, to_s: int, mode: str) -> None:
+    """Write the batch's hourly table and its per-user totals, summed from the hourly rows."""
     store.write_day_partitioned(hourly.select("user_id", F.col("hour_s").alias("ts_s"), "spend"),
-                                store.dataset_path(store_root, "hour"), mode)
-    store.write_day_partitioned(totals, store.dataset_path(store_root, "sum"), mode)
+                                store.dataset_path(store_root, "hour"), mode, cluster=True)
+    store.write_day_partitioned(user_totals(hourly, to_s), store.dataset_path(store_root, "sum"), mode,
+                                cluster=True)
 
 
 def batch_window(batch_runs: DataFrame, batch_id: int) -> tuple[int, int]:
@@ -154,8 +156,9 @@ def reaggregate_recent(spark: SparkSession, lines: DataFrame, batch_runs: DataFr
     hourly = hourly_spend(written, keys=("batch_id",))
     totals = user_totals(hourly.join(ends, "batch_id"), F.col("re_to"), keys=("batch_id", "re_to")).drop("re_to")
     store.write_day_partitioned(hourly.select("batch_id", "user_id", F.col("hour_s").alias("ts_s"), "spend"),
-                                store.dataset_path(store_root, "hour"), "overwrite", ("batch_id",))
-    store.write_day_partitioned(totals, store.dataset_path(store_root, "sum"), "overwrite", ("batch_id",))
+                                store.dataset_path(store_root, "hour"), "overwrite", ("batch_id",), cluster=True)
+    store.write_day_partitioned(totals, store.dataset_path(store_root, "sum"), "overwrite", ("batch_id",),
+                                cluster=True)
     return store.read_datasets(spark, store_root, (("batch_id", T.LongType()),))
 
 
@@ -167,13 +170,8 @@ def full_refresh(tx: DataFrame, store_root: str, as_of_s: int) -> DataFrame:
     """
     spark = tx.sparkSession
     rows = usable(tx).select("user_id", "ts_s", "spend")
-    list_path = store.dataset_path(store_root, "list")
-    store.write_day_partitioned(rows, list_path, "overwrite")
-    written = store.read_stored(spark, list_path, AMOUNT)
-    hourly = hourly_spend(written)
-    store.write_day_partitioned(hourly.select("user_id", F.col("hour_s").alias("ts_s"), "spend"),
-                                store.dataset_path(store_root, "hour"), "overwrite")
-    store.write_day_partitioned(user_totals(hourly, as_of_s), store.dataset_path(store_root, "sum"), "overwrite")
+    store.write_day_partitioned(rows, store.dataset_path(store_root, "list"), "overwrite")
+    _write_rollups(hourly_spend(rows), store_root, as_of_s, "overwrite")
     return store.read_datasets(spark, store_root)
 
 

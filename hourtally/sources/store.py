@@ -1,9 +1,13 @@
 """The three stored datasets as Parquet tables partitioned by UTC day.
 
-Rows are range-partitioned on (day, user_id, ts_s) before writing, so a day
-holding a third of all rows is still spread over many tasks, and each file
-is sorted by user and time: a range read prunes to its days by partition
-and to its users and seconds by the Parquet min/max statistics.
+Every file is sorted by (day, user_id, ts_s), so a range read prunes to its
+days by partition and to its users and seconds by Parquet min/max
+statistics.  Purchase rows are written without a shuffle: each task sorts
+its own rows, and since input arrives roughly in time order a task touches
+few days -- a day holding a third of all rows is written by many tasks, in
+parallel.  Aggregated tables, far smaller, are first range-partitioned on
+(day, user_id) so that each day gets a few well-filled files rather than
+one small file per shuffle partition.
 """
 
 from __future__ import annotations
@@ -26,17 +30,19 @@ def with_day(rows: DataFrame) -> DataFrame:
 
 
 def write_day_partitioned(rows: DataFrame, path: str, mode: str = "append",
-                          extra_partitions: tuple[str, ...] = ()) -> None:
+                          extra_partitions: tuple[str, ...] = (), cluster: bool = False) -> None:
     """Write rows partitioned by ``extra_partitions`` then UTC ``day``.
 
     ``append`` never replaces stored rows; ``overwrite`` replaces the table.
     With extra partition columns (such as batch_id) ``overwrite`` replaces
     only the partitions present in ``rows`` (dynamic overwrite), so a retry
-    or rerun replaces its own output.
+    or rerun replaces its own output.  ``cluster`` range-partitions the rows
+    by (day, user_id) first; use it for aggregated tables.
     """
     dated = with_day(rows)
-    ordered = (dated.repartitionByRange(*extra_partitions, "day", "user_id", "ts_s")
-               .sortWithinPartitions(*extra_partitions, "day", "user_id", "ts_s"))
+    if cluster:
+        dated = dated.repartitionByRange(*extra_partitions, "day", "user_id")
+    ordered = dated.sortWithinPartitions(*extra_partitions, "day", "user_id", "ts_s")
     writer = ordered.write.mode(mode).partitionBy(*extra_partitions, "day")
     if extra_partitions and mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -68,9 +74,9 @@ def write_datasets(purchases: DataFrame, hourly: DataFrame, totals: DataFrame, s
     write_day_partitioned(purchases.select(*keys, "user_id", "ts_s", "spend"),
                           dataset_path(store_root, "list"), mode, extra_partitions)
     write_day_partitioned(hourly.select(*keys, "user_id", F.col("hour_s").alias("ts_s"), "spend"),
-                          dataset_path(store_root, "hour"), mode, extra_partitions)
+                          dataset_path(store_root, "hour"), mode, extra_partitions, cluster=True)
     write_day_partitioned(totals.select(*keys, "user_id", "ts_s", "spend"),
-                          dataset_path(store_root, "sum"), mode, extra_partitions)
+                          dataset_path(store_root, "sum"), mode, extra_partitions, cluster=True)
 
 
 def read_datasets(spark: SparkSession, store_root: str,
