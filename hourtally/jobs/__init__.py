@@ -138,7 +138,7 @@ def answer_hour_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def answer_sum_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every 'sum' request answered from the hourly rollup by bucket start."""
-    return requests.answer_sum(_requests(spark, root, "sum"), rollup.hourly_spend(_tx(spark, root)))
+    return requests.answer_sum_from_purchases(_requests(spark, root, "sum"), _tx(spark, root))
 
 
 def rollup_vs_raw_range_gap(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +179,7 @@ def dashboard_refresh(spark: SparkSession, root: str, tz: str = "UTC") -> DataFr
         "request_id", F.lit("statement").alias("section"), "line_no",
         F.lit(None).cast("long").alias("time_ms"), F.col("date").alias("label"),
         F.col("spend").cast(TOTAL).alias("spend"))
-    summary = reports.summary_lines(requests.answer_sum(reqs, hourly), tz).select(
+    summary = reports.summary_lines(requests.answer_sum_from_purchases(reqs, tx), tz).select(
         "request_id", F.lit("summary").alias("section"), F.lit(1).alias("line_no"),
         F.lit(None).cast("long").alias("time_ms"), F.col("line").alias("label"),
         F.lit(None).cast(TOTAL).alias("spend"))

@@ -156,7 +156,9 @@ def range_totals(requests: DataFrame, table: DataFrame, time_col: str = "ts_s",
                .select("user_id", "lvl", F.expr(f"shiftright(_h, {PYRAMID_FAN_BITS} * lvl)").alias("blk"), "_s")
                .groupBy("user_id", "lvl", "blk").agg(F.sum("_s").alias("_s")))
 
-    req = (_clamped(requests, lo, hi)
+    # Clamp to whole hours: no row lies outside them, and a bucket-start total
+    # keeps its first bucket.
+    req = (_clamped(requests, base * HOUR, hi)
            .withColumn("_lo", floor_div(F.col("_from") + (HOUR - 1), HOUR) - base)
            .withColumn("_hi", floor_div(F.col("_to"), HOUR) - base))
     blocks = (req.select("request_id", "user_id", F.expr(_pyramid_blocks_sql(levels)))

@@ -57,6 +57,18 @@ def answer_sum(requests: DataFrame, hourly: DataFrame) -> DataFrame:
     return totals_for_all(requests.select("request_id", "user_id", "from_s", "to_s"), totals)
 
 
+def answer_sum_from_purchases(requests: DataFrame, tx: DataFrame) -> DataFrame:
+    """The same answers as :func:`answer_sum`, computed from purchases in one pass.
+
+    The hourly rollup's sum over buckets starting in [from_s, to_s) equals the
+    whole hours of the range plus the whole hour holding ``to_s``; both come
+    from one pyramid over the purchases, without materialising the rollup.
+    """
+    totals = (range_totals(requests, tx.select("user_id", "ts_s", "spend"), "ts_s", "spend", with_bucket_start=True)
+              .select("request_id", F.col("bucket_total").alias("total")).where(F.col("total").isNotNull()))
+    return totals_for_all(requests.select("request_id", "user_id", "from_s", "to_s"), totals)
+
+
 def raw_totals(requests: DataFrame, tx: DataFrame) -> DataFrame:
     """One row per request: total of the raw purchases in [from_s, to_s), exact to the second."""
     totals = range_totals(requests, tx.select("user_id", "ts_s", "spend"), "ts_s", "spend")
@@ -79,5 +91,5 @@ def rollup_vs_raw(requests: DataFrame, tx: DataFrame) -> DataFrame:
             .withColumn("gap", (F.col("rollup_total") - F.col("raw_total")).cast("decimal(29,2)")))
 
 
-__all__ = ["resolve_time_ranges", "of_kind", "answer_list", "answer_hour", "answer_sum",
+__all__ = ["resolve_time_ranges", "of_kind", "answer_list", "answer_hour", "answer_sum", "answer_sum_from_purchases",
            "raw_totals", "rollup_vs_raw", "candidate_hours"]

@@ -45,9 +45,15 @@ def drain(stream: DataFrame, purchases_path: str, quarantine_path: str, checkpoi
     go to their own tables.  A later run with the same checkpoint sees only new files."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        valid, invalid = split_decoded(batch)
-        write_epoch(valid.select("message_id", "user_id", "ts_s", "spend"), epoch_id, purchases_path)
-        write_epoch(invalid, epoch_id, quarantine_path)
+        # Both sinks read the same micro-batch; keep it for the second write
+        # (a lost block is recomputed from the source files).
+        batch.persist()
+        try:
+            valid, invalid = split_decoded(batch)
+            write_epoch(valid.select("message_id", "user_id", "ts_s", "spend"), epoch_id, purchases_path)
+            write_epoch(invalid, epoch_id, quarantine_path)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if query_name:

@@ -113,6 +113,8 @@ def test_bulk_answers_equal_single_reads(spark, stored):
     assert {r.request_id: r["count"] for r in hours} == {r[0]: r[6] for r in REQS if r[6]}
     sums = {r.request_id: r.total for r in requests.answer_sum(reqs, hourly).collect()}
     assert sums == {r[0]: r[7] for r in REQS}
+    one_pass = {r.request_id: r.total for r in requests.answer_sum_from_purchases(reqs, rows).collect()}
+    assert one_pass == sums
     raw = {r.request_id: r.total for r in requests.raw_totals(reqs, rows).collect()}
     assert raw == {r[0]: r[5] for r in REQS}
 
@@ -123,6 +125,7 @@ def test_sum_of_missing_user_or_bound_is_null(spark, stored):
                                  "request_id long, user_id string, from_s long, to_s long")
     sums = {r.request_id: r.total for r in requests.answer_sum(reqs, hourly).collect()}
     assert sums == {1: None, 2: None, 3: D("0.00")}
+    assert {r.request_id: r.total for r in requests.answer_sum_from_purchases(reqs, rows).collect()} == sums
 
 
 NOW = 1704078000

@@ -8,7 +8,7 @@ from hourtally.schema import PURCHASE
 
 
 def _brute(rows, reqs):
-    listed, totals = {}, {}
+    listed, totals, buckets = {}, {}, {}
     for rid, user, lo, hi in reqs:
         if user is None or lo is None or hi is None:
             continue
@@ -17,7 +17,12 @@ def _brute(rows, reqs):
         vals = [r[2] for r in hits if r[2] is not None]
         if vals:
             totals[rid] = sum(vals, Decimal(0))
-    return listed, totals
+        # an hourly rollup picks whole hours by their start second
+        whole = [r[2] for r in rows if r[0] == user and r[1] is not None and r[2] is not None
+                 and lo <= r[1] - r[1] % 3600 < hi]
+        if whole:
+            buckets[rid] = sum(whole, Decimal(0))
+    return listed, totals, buckets
 
 
 def test_ranges_match_brute_force(spark):
@@ -39,7 +44,7 @@ def test_ranges_match_brute_force(spark):
         reqs.append((rid, rng.choice(users + [None, "nobody"]), lo, hi))
     tx = spark.createDataFrame(rows, PURCHASE)
     req_df = spark.createDataFrame(reqs, "request_id long, user_id string, from_s long, to_s long")
-    want_list, want_tot = _brute(rows, reqs)
+    want_list, want_tot, want_buckets = _brute(rows, reqs)
 
     got = {}
     for r in ranges.rows_in_ranges(req_df, tx, "ts_s").collect():
@@ -50,3 +55,7 @@ def test_ranges_match_brute_force(spark):
 
     totals = {r.request_id: r.total for r in ranges.range_totals(req_df, tx, "ts_s", "spend").collect()}
     assert totals == want_tot
+
+    both = ranges.range_totals(req_df, tx, "ts_s", "spend", with_bucket_start=True).collect()
+    assert {r.request_id: r.total for r in both if r.total is not None} == want_tot
+    assert {r.request_id: r.bucket_total for r in both if r.bucket_total is not None} == want_buckets
