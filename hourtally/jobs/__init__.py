@@ -197,6 +197,18 @@ def store_range_sums(spark: SparkSession, root: str) -> DataFrame:
     return ranges.totals_for_all(reqs, totals).select("request_id", "total")
 
 
+def store_hour_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every 'hour' request answered from the store dump's hourly cells, every version a row.
+
+    This is what the serving layer returns for an hourly chart: stored hourly
+    cells of the user whose time lies in [from_s, to_s), repeated versions
+    included, so it shows where the store disagrees with a fresh rollup.
+    """
+    reqs, cells = _kv_requests(spark, root, "hour", kvstore.FAMILY_HOUR)
+    return ranges.rows_in_ranges(reqs, cells, "ts_s").select(
+        "request_id", F.col("ts_s").alias("hour_s"), "spend", "cell_ts")
+
+
 def store_list_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every 'list' request answered from the store dump's purchase cells, all versions."""
     reqs, cells = _kv_requests(spark, root, "list", kvstore.FAMILY_LIST)
