@@ -27,14 +27,15 @@ def decode_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
 
     reason is null exactly for valid payloads.  The work is staged in three
     projections -- parse once, read the three fields' JSON types once, then
-    cheap tests on those -- so that no step repeats the parse.
+    cheap tests on those -- so that no step repeats the parse.  A parsed text
+    that starts with '{' is an object, so the (possibly large) document
+    never has its whole schema computed.
     """
     parsed = (df.withColumn("_text", trim_ws(F.col(payload)))
               .withColumn("_v", F.try_parse_json(F.col("_text"))))
     v = F.col("_v")
     typed = parsed.select(
         "*",
-        F.schema_of_variant(v).alias("_doc_t"),
         _field_type(v, "timestamp").alias("_ts_t"),
         _field_type(v, "user_id").alias("_user_t"),
         _field_type(v, "spend").alias("_spend_t"),
@@ -47,8 +48,8 @@ def decode_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
         F.when(F.col(payload).isNull(), "null payload")
         .when(text == "", "empty payload")
         .when(v.isNull(), "not json")
-        .when(~F.col("_doc_t").startswith("OBJECT"), "not an object")
-        .when(~(text.startswith("{") & text.endswith("}")), "text after object")
+        .when(~text.startswith("{"), "not an object")
+        .when(~text.endswith("}"), "text after object")
         .when(ts_t.isNull() | (ts_t == "VOID"), "missing timestamp")
         .when(~ts_t.rlike(_INTEGER_TYPES), "timestamp not an integer")
         .when(user_t.isNull() | (user_t == "VOID"), "missing user_id")
@@ -61,7 +62,7 @@ def decode_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     out = decided.withColumn("_d", F.struct(
         F.col("_reason").alias("reason"), F.when(ok, F.col("_user")).alias("user_id"),
         F.when(ok, F.col("_ts")).alias("ts_s"), F.when(ok, F.col("_spend")).alias("spend")))
-    return out.drop("_text", "_v", "_doc_t", "_ts_t", "_user_t", "_spend_t", "_spend", "_ts", "_user", "_reason")
+    return out.drop("_text", "_v", "_ts_t", "_user_t", "_spend_t", "_spend", "_ts", "_user", "_reason")
 
 
 def encode_payload(ts_s: Column, user_id: Column, spend: Column) -> Column:

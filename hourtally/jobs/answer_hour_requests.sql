@@ -40,7 +40,8 @@ WITH resolved AS (
              AND COALESCE(TRY_CAST(NULLIF(hms.hh, '') AS BIGINT), 0) < 24
              AND COALESCE(TRY_CAST(NULLIF(hms.mi, '') AS BIGINT), 0) < 60
              AND COALESCE(TRY_CAST(NULLIF(hms.ss, '') AS BIGINT), 0) < 60
-             AND (zone IN ('', 'Z') OR (CAST(substr(zone, 2, 2) AS BIGINT) < 24 AND CAST(substr(zone, 5, 2) AS BIGINT) < 60))
+             AND (zone IN ('', 'Z') OR (CAST(substr(zone, 5, 2) AS BIGINT) < 60
+                  AND CAST(substr(zone, 2, 2) AS BIGINT) * 60 + CAST(substr(zone, 5, 2) AS BIGINT) <= 1080))
         THEN CAST(TRY_CAST(ymd AS DATE) - DATE '1970-01-01' AS BIGINT) * 86400
              + COALESCE(TRY_CAST(NULLIF(hms.hh, '') AS BIGINT), 0) * 3600
              + COALESCE(TRY_CAST(NULLIF(hms.mi, '') AS BIGINT), 0) * 60
