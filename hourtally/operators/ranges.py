@@ -6,11 +6,13 @@ heavy user with every row of that user, so two equi-join schemes are used
 instead.
 
 Listing (rows in range): occupied time buckets form a small hierarchy --
-hour, day, 32 days, 4096 days.  A request starts from the few top-level
+hour, day, 32 days.  A request starts from the few top-level
 blocks of its (clamped) range and descends, joining on (user, block), only
 into occupied child blocks that overlap the range.  Work follows the hours
 the user really has, so a request spanning decades over sparse data stays
-cheap, and each join key holds at most 128 child rows.
+cheap.  The request side of every join is written out, so the planner
+knows its real size and broadcasts it when small: the large side (the
+occupied-hours index, the rows) is then probed in place, not shuffled.
 
 Summing: hourly sums are stacked into a dyadic pyramid (level k holds sums
 over aligned runs of 2**k hours).  The whole hours of a range split into at
@@ -27,9 +29,12 @@ from pyspark.sql import functions as F
 
 from hourtally.functions.timecols import HOUR, bucket_start, floor_div
 from hourtally.schema import TOTAL
+from hourtally.session import new_run_folder
 
 # Bucket widths of the listing hierarchy, each a multiple of the previous.
-LEVEL_WIDTHS = (HOUR, 24 * HOUR, 32 * 24 * HOUR, 4096 * 24 * HOUR)
+# Requests start at the widest level: a range clamped to the data's extent
+# spans at most (extent / 32 days) blocks there.
+LEVEL_WIDTHS = (HOUR, 24 * HOUR, 32 * 24 * HOUR)
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
@@ -46,6 +51,33 @@ def time_extent(table: DataFrame, time_col: str):
     return int(row["lo"]), int(row["hi"])
 
 
+def materialize(df: DataFrame, label: str = "index") -> DataFrame:
+    """Compute ``df`` once into a fresh folder under the work folder and read it back.
+
+    Used for the per-call indexes (occupied hours, hourly sums) and request
+    candidates that several joins and the time extent read; without it each
+    reader would scan and aggregate the large input again.  Read back, the
+    frame carries its real file size, so the planner broadcasts it only
+    under the session's broadcast threshold and shuffles it otherwise.  The
+    write also cuts the lineage: a lost executor recomputes from these files.
+    """
+    path = new_run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def requested_rows(table: DataFrame, requests: DataFrame, time_col: str) -> DataFrame:
+    """Rows of ``table`` whose user appears in a valid request.
+
+    Indexes and pyramids are then built only for users someone asked about.
+    The planner broadcasts the user list when its input is under the
+    session's broadcast threshold.
+    """
+    users = valid_requests(requests).select("user_id").distinct()
+    return (table.where(F.col("user_id").isNotNull() & F.col(time_col).isNotNull())
+            .join(users, "user_id", "left_semi"))
+
+
 def _clamped(requests: DataFrame, lo: int, hi: int) -> DataFrame:
     """Narrow each range to [lo, hi + 1); no row lies outside it, so answers are unchanged."""
     return (valid_requests(requests)
@@ -60,26 +92,36 @@ def candidate_hours(requests: DataFrame, table: DataFrame, time_col: str = "ts_s
     ``requests`` needs request_id, user_id, from_s, to_s; the result keeps
     those columns and adds ``hour_s``.  Only hours where ``table`` has a row
     of the user are listed.
+
+    The occupied hours are indexed once.  At each level the request-side
+    candidates -- few per request -- are written out; under the broadcast
+    threshold the planner broadcasts them, so the index is probed where it
+    lies instead of being shuffled, and larger candidate sets are joined by
+    shuffle.
     """
-    rows = table.where(F.col("user_id").isNotNull() & F.col(time_col).isNotNull())
-    extent = time_extent(rows, time_col)
+    hours = materialize(
+        requested_rows(table, requests, time_col)
+        .select("user_id", bucket_start(F.col(time_col), HOUR).alias("_h")).distinct(), "occupied-hours")
+    extent = time_extent(hours, "_h")
     req_cols = ["request_id", "user_id", "from_s", "to_s"]
     if extent is None:
         return valid_requests(requests).select(*req_cols, F.lit(None).cast("long").alias("hour_s")).limit(0)
-    hours = rows.select("user_id", bucket_start(F.col(time_col), HOUR).alias("_h")).distinct()
     top = LEVEL_WIDTHS[-1]
-    cur = (_clamped(requests, *extent)
+    cur = (_clamped(requests, extent[0], extent[1] + HOUR - 1)
            .select(*req_cols, "_from", "_to",
                    F.explode(F.sequence(bucket_start(F.col("_from"), top),
                                         bucket_start(F.col("_to") - 1, top),
                                         F.lit(top).cast("long"))).alias("_blk")))
     for i in range(len(LEVEL_WIDTHS) - 1, 0, -1):
         parent, child = LEVEL_WIDTHS[i], LEVEL_WIDTHS[i - 1]
-        occupied = hours.select("user_id", bucket_start(F.col("_h"), parent).alias("_blk"),
-                                bucket_start(F.col("_h"), child).alias("_child")).distinct()
-        cur = (cur.join(occupied, ["user_id", "_blk"])
-               .where((F.col("_child") < F.col("_to")) & (F.col("_child") + child > F.col("_from")))
-               .drop("_blk").withColumnRenamed("_child", "_blk"))
+        probe = materialize(cur, "range-candidates")
+        children = (hours.select("user_id", bucket_start(F.col("_h"), parent).alias("_blk"),
+                                 bucket_start(F.col("_h"), child).alias("_child"))
+                    .join(probe, ["user_id", "_blk"])
+                    .where((F.col("_child") < F.col("_to")) & (F.col("_child") + child > F.col("_from")))
+                    .select(*req_cols, "_from", "_to", F.col("_child").alias("_blk")))
+        # Several hours share a child block; the hour level is already distinct.
+        cur = children.distinct() if child != HOUR else children
     return cur.select(*req_cols, F.col("_blk").alias("hour_s"))
 
 
@@ -87,11 +129,12 @@ def rows_in_ranges(requests: DataFrame, table: DataFrame, time_col: str = "ts_s"
     """Every (request, row) pair where the row's user equals the request's and
     ``from_s <= time < to_s``.  The table's columns are kept; request_id,
     req_from_s and req_to_s are added."""
-    cand = candidate_hours(requests, table, time_col).select(
+    cand = materialize(candidate_hours(requests, table, time_col).select(
         "user_id", F.col("hour_s").alias("_hk"), "request_id",
-        F.col("from_s").alias("req_from_s"), F.col("to_s").alias("req_to_s"))
-    keyed = (table.where(F.col("user_id").isNotNull() & F.col(time_col).isNotNull())
-             .withColumn("_hk", bucket_start(F.col(time_col), HOUR)))
+        F.col("from_s").alias("req_from_s"), F.col("to_s").alias("req_to_s")), "range-candidates")
+    # The semi-join on the user passes below an aggregation (such as an hourly
+    # rollup), so only requested users' rows are computed at all.
+    keyed = requested_rows(table, requests, time_col).withColumn("_hk", bucket_start(F.col(time_col), HOUR))
     return (keyed.join(cand, ["user_id", "_hk"])
             .where((F.col(time_col) >= F.col("req_from_s")) & (F.col(time_col) < F.col("req_to_s")))
             .drop("_hk"))
@@ -135,35 +178,35 @@ def range_totals(requests: DataFrame, table: DataFrame, time_col: str = "ts_s",
     hours whose start lies in [from_s, to_s) -- what an hourly rollup answers
     -- from the same pyramid and edge join.
     """
-    rows = (table.where(F.col("user_id").isNotNull() & F.col(time_col).isNotNull()
-                        & F.col(value_col).isNotNull())
+    rows = (requested_rows(table, requests, time_col).where(F.col(value_col).isNotNull())
             .select("user_id", F.col(time_col).alias("_t"), F.col(value_col).alias("_v")))
-    extent = time_extent(rows, "_t")
-    if extent is None:
+    # Hourly sums, computed once: the extent and every pyramid level read them.
+    hourly = materialize(rows.groupBy("user_id", floor_div(F.col("_t"), HOUR).alias("_hour"))
+                         .agg(F.sum("_v").alias("_s")), "hourly-sums")
+    hour_extent = time_extent(hourly, "_hour")
+    if hour_extent is None:
         empty = valid_requests(requests).select("request_id", F.lit(None).cast(TOTAL).alias("total"))
         if with_bucket_start:
             empty = empty.withColumn("bucket_total", F.lit(None).cast(TOTAL))
         return empty.limit(0)
-    lo, hi = extent
-    base = lo // HOUR
-    span = hi // HOUR - base + 1
+    base, last = hour_extent
+    span = last - base + 1
     levels = -(-span.bit_length() // PYRAMID_FAN_BITS)
 
-    hourly = (rows.groupBy("user_id", (floor_div(F.col("_t"), HOUR) - base).alias("_h"))
-              .agg(F.sum("_v").alias("_s")))
-    pyramid = (hourly.select("user_id", "_h", "_s",
+    pyramid = (hourly.select("user_id", (F.col("_hour") - base).alias("_h"), "_s",
                              F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("lvl"))
                .select("user_id", "lvl", F.expr(f"shiftright(_h, {PYRAMID_FAN_BITS} * lvl)").alias("blk"), "_s")
                .groupBy("user_id", "lvl", "blk").agg(F.sum("_s").alias("_s")))
 
     # Clamp to whole hours: no row lies outside them, and a bucket-start total
     # keeps its first bucket.
-    req = (_clamped(requests, base * HOUR, hi)
+    req = (_clamped(requests, base * HOUR, (last + 1) * HOUR - 1)
            .withColumn("_lo", floor_div(F.col("_from") + (HOUR - 1), HOUR) - base)
            .withColumn("_hi", floor_div(F.col("_to"), HOUR) - base))
-    blocks = (req.select("request_id", "user_id", F.expr(_pyramid_blocks_sql(levels)))
-              .select("request_id", "user_id", F.col("b.lvl").alias("lvl"), F.col("b.blk").alias("blk")))
-    whole_hours = blocks.join(pyramid, ["user_id", "lvl", "blk"]).select(
+    blocks = materialize(req.select("request_id", "user_id", F.expr(_pyramid_blocks_sql(levels)))
+                         .select("request_id", "user_id", F.col("b.lvl").alias("lvl"), F.col("b.blk").alias("blk")),
+                         "range-blocks")
+    whole_hours = pyramid.join(blocks, ["user_id", "lvl", "blk"]).select(
         "request_id", "_s", F.col("_s").alias("_bs"))
 
     # Partial hours at either end, summed from the rows of just those hours.
@@ -175,10 +218,10 @@ def range_totals(requests: DataFrame, table: DataFrame, time_col: str = "ts_s",
     right = F.struct(right_h.alias("h"), (right_h * HOUR).alias("a"), F.col("_to").alias("b"),
                      ((F.pmod(F.col("_to"), F.lit(HOUR)) != 0) & (right_h * HOUR >= F.col("_from"))).alias("ok"),
                      F.lit(True).alias("whole"))
-    edges = (req.select("request_id", "user_id",
-                        F.explode(F.filter(F.array(left, right), lambda s: s["ok"])).alias("e"))
-             .select("request_id", "user_id", F.col("e.h").alias("_hh"), F.col("e.a").alias("_a"),
-                     F.col("e.b").alias("_b"), F.col("e.whole").alias("_whole")))
+    edges = materialize(
+        req.select("request_id", "user_id", F.explode(F.filter(F.array(left, right), lambda s: s["ok"])).alias("e"))
+        .select("request_id", "user_id", F.col("e.h").alias("_hh"), F.col("e.a").alias("_a"),
+                F.col("e.b").alias("_b"), F.col("e.whole").alias("_whole")), "range-edges")
     edge_rows = rows.withColumn("_hh", floor_div(F.col("_t"), HOUR))
     in_segment = (F.col("_t") >= F.col("_a")) & (F.col("_t") < F.col("_b"))
     # The right edge's hour starts inside the range, so a bucket-start total takes all of it.
