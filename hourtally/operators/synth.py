@@ -25,6 +25,8 @@ from hourtally.session import work_root
 
 # Draws per chunk of the two-level prefix sum.
 CHUNK = 1024
+# Most draws one user's sequence may need (the largest array Spark can sequence).
+MAX_DRAWS_PER_USER = 2 ** 31 - 1 - CHUNK
 # Lowest and highest amount, in currency units.
 SPEND_LOW, SPEND_HIGH = 20, 100
 _TWO53 = float(2 ** 53)
@@ -44,7 +46,7 @@ def _draw_count(scale: F.Column, span: int) -> F.Column:
     var = q / ((1 - q) * (1 - q))
     safe_mean = F.greatest(mean, F.lit(1e-9))
     need = (span + 1) / safe_mean + 8 * F.sqrt(F.lit(span + 1) * var / (safe_mean * safe_mean * safe_mean)) + 16
-    return F.least(F.ceil(need), F.lit(2 ** 31 - 1)).cast("long")
+    return F.ceil(need).cast("long")
 
 
 def _draws(users: DataFrame, seed: int) -> DataFrame:
@@ -69,6 +71,12 @@ def generate_spend(profiles: DataFrame, from_s: int, to_s: int, seed: int) -> Da
                             & (F.col("scale") < float("inf")))
              .select("user_id", "scale", _draw_count(F.col("scale"), span).alias("n")))
     work_root(profiles.sparkSession)  # checkpoint folder for the rare extra rounds
+    # With a tiny mean gap almost every gap rounds down to 0 and the sequence
+    # never passes to_s; refuse such profiles rather than truncate them.
+    worst = users.agg(F.max("n").alias("n"), F.max_by("user_id", "n").alias("user_id")).first()
+    if worst is not None and worst["n"] is not None and worst["n"] > MAX_DRAWS_PER_USER:
+        raise ValueError(f"profile {worst['user_id']!r} needs about {worst['n']} purchases in the window; "
+                         "its mean gap is too small for whole-second gaps to pass the window end")
     # Make sure each user's draws pass to_s; the margin makes a second round rare.
     for _ in range(64):
         totals = _draws(users, seed).groupBy("user_id").agg(F.sum("gap").alias("_total"))

@@ -45,3 +45,10 @@ def test_many_draws_cross_chunks(spark):
     times = [r.ts_s for r in rows.orderBy("ts_s").collect()]
     assert times == sorted(times) and times[-1] <= TO_S
     assert rows.agg(F.max("ts_s")).first()[0] > TO_S - 100
+
+
+def test_refuses_sequences_that_never_end(spark):
+    import pytest
+    prof = spark.createDataFrame([("burst", 0.01)], "user_id string, scale double")
+    with pytest.raises(ValueError, match="burst"):
+        synth.generate_spend(prof, FROM_S, TO_S, seed=1)
