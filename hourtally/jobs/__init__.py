@@ -20,7 +20,7 @@ from hourtally.functions.timecols import HOUR
 from hourtally.operators import audits, lookup, percentiles, profiles, ranges, reports, requests, rollup, synth
 from hourtally.operators.windows import rows_in_windows, scheduled
 from hourtally.plans import batch
-from hourtally.schema import AMOUNT, TOTAL, TRANSACTIONS
+from hourtally.schema import TOTAL, TRANSACTIONS
 from hourtally.session import new_run_folder
 from hourtally.sources import kvstore, messages, staging, store
 from hourtally.streaming import aggregates, feeds
@@ -532,8 +532,6 @@ def stream_late_drop_audit(spark: SparkSession, root: str, delay_s: int = HOUR,
     return aggregates.late_drop_audit(with_arrival, delay_s, trigger_s)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-__all__ += ["AMOUNT"]
 
 
 def reference_sql(name: str) -> str:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hourtally.functions.timecols import bound_text, resolve_time, whole_seconds
 from hourtally.operators.ranges import (candidate_hours, range_totals, rows_in_ranges,
                                         totals_for_all)
-from hourtally.operators.rollup import hourly_spend
 
 # Bounds used when a request leaves one out: the last hour up to now.
 DEFAULT_FROM = "-1h"

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from hourtally.functions.timecols import HOUR, bucket_start
 from hourtally.operators.rollup import batch_rows, hourly_spend, merge_hourly, usable, user_totals
 from hourtally.operators.windows import rows_in_windows
 from hourtally.sources import store
@@ -244,4 +243,4 @@ def replay_runs(purchases: DataFrame, batch_runs: DataFrame, folder: str, runs_p
 
 
 __all__ = ["run_batch", "ingest_messages", "ingest_staged_csv", "reaggregate_recent", "full_refresh",
-           "incremental_hourly", "replay_runs", "bucket_start", "HOUR"]
+           "incremental_hourly", "replay_runs"]

@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -94,4 +94,4 @@ def late_drop_audit(purchases_with_arrival: DataFrame, delay_s: int = HOUR, trig
 
 
 __all__ = ["decoded_stream", "hourly_with_delay", "start_append", "restating_aggregate", "latest_rows",
-           "sketch_stream", "late_drop_audit", "SparkSession"]
+           "sketch_stream", "late_drop_audit"]
