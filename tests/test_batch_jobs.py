@@ -95,3 +95,14 @@ def test_incremental_rerun_replaces_partials(spark, tmp_path):
     again = sorted(batch.incremental_hourly(purchases, windows.where("batch_id = 2"), path).collect())
     assert first == again
     assert {(r.user_id, r.spend) for r in first} == {("u", D("15.00")), ("v", D("32.00"))}
+
+
+def test_empty_batch_writes_empty_tables(spark, tmp_path):
+    rows = spark.createDataFrame([("u", 5, D("1.00"))], PURCHASE)
+    root = str(tmp_path / "store")
+    batch.run_batch(rows, root, 100, 200)
+    for name in ("list", "hour", "sum"):
+        assert os.path.isdir(os.path.join(root, name))
+    stored = store.read_datasets(spark, root)
+    assert stored.count() == 0
+    assert [f.name for f in stored.schema] == ["dataset", "user_id", "ts_s", "spend"]
