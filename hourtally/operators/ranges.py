@@ -93,7 +93,9 @@ def candidate_hours(requests: DataFrame, table: DataFrame, time_col: str = "ts_s
     those columns and adds ``hour_s``.  Only hours where ``table`` has a row
     of the user are listed.
 
-    The occupied hours are indexed once.  At each level the request-side
+    ``requests`` is read more than once, so pass a written (or cheap) frame,
+    as :func:`rows_in_ranges` does.  The occupied hours are indexed once.
+    At each level the request-side
     candidates -- few per request -- are written out; under the broadcast
     threshold the planner broadcasts them, so the index is probed where it
     lies instead of being shuffled, and larger candidate sets are joined by
@@ -114,7 +116,9 @@ def candidate_hours(requests: DataFrame, table: DataFrame, time_col: str = "ts_s
                                         F.lit(top).cast("long"))).alias("_blk")))
     for i in range(len(LEVEL_WIDTHS) - 1, 0, -1):
         parent, child = LEVEL_WIDTHS[i], LEVEL_WIDTHS[i - 1]
-        probe = materialize(cur, "range-candidates")
+        # The first level comes straight from the (written) requests, whose size the
+        # planner knows; later levels are join outputs, written to expose their size.
+        probe = cur if parent == LEVEL_WIDTHS[-1] else materialize(cur, "range-candidates")
         children = (hours.select("user_id", bucket_start(F.col("_h"), parent).alias("_blk"),
                                  bucket_start(F.col("_h"), child).alias("_child"))
                     .join(probe, ["user_id", "_blk"])
@@ -129,6 +133,7 @@ def rows_in_ranges(requests: DataFrame, table: DataFrame, time_col: str = "ts_s"
     """Every (request, row) pair where the row's user equals the request's and
     ``from_s <= time < to_s``.  The table's columns are kept; request_id,
     req_from_s and req_to_s are added."""
+    requests = materialize(valid_requests(requests).select("request_id", "user_id", "from_s", "to_s"), "requests")
     cand = materialize(candidate_hours(requests, table, time_col).select(
         "user_id", F.col("hour_s").alias("_hk"), "request_id",
         F.col("from_s").alias("req_from_s"), F.col("to_s").alias("req_to_s")), "range-candidates")
@@ -178,6 +183,7 @@ def range_totals(requests: DataFrame, table: DataFrame, time_col: str = "ts_s",
     hours whose start lies in [from_s, to_s) -- what an hourly rollup answers
     -- from the same pyramid and edge join.
     """
+    requests = materialize(valid_requests(requests).select("request_id", "user_id", "from_s", "to_s"), "requests")
     rows = (requested_rows(table, requests, time_col).where(F.col(value_col).isNotNull())
             .select("user_id", F.col(time_col).alias("_t"), F.col(value_col).alias("_v")))
     # Hourly sums, computed once: the extent and every pyramid level read them.
