@@ -479,7 +479,7 @@ def fanout_consumers(spark: SparkSession, root: str) -> DataFrame:
 def stream_hourly_spend(spark: SparkSession, root: str, delay: str = "1 hour") -> DataFrame:
     """Hourly spend on event time, final once the watermark passes the hour."""
     folder = new_run_folder(spark, "stream-hourly")
-    stream = aggregates.decoded_stream(_feed(spark, root, [messages.MAIN_TOPIC]))
+    stream = aggregates.decoded_stream(_feed(feeds.stream_session(spark), root, [messages.MAIN_TOPIC]))
     q = aggregates.start_append(aggregates.hourly_with_delay(stream, delay), os.path.join(folder, "hourly"),
                                 os.path.join(folder, "checkpoint"))
     q.awaitTermination()
@@ -490,7 +490,7 @@ def stream_hourly_spend(spark: SparkSession, root: str, delay: str = "1 hour") -
 def stream_hourly_spend_complete(spark: SparkSession, root: str) -> DataFrame:
     """Hourly spend that never drops late messages; each changed hour is restated."""
     folder = new_run_folder(spark, "stream-hourly-all")
-    stream = aggregates.decoded_stream(_feed(spark, root, [messages.MAIN_TOPIC]))
+    stream = aggregates.decoded_stream(_feed(feeds.stream_session(spark), root, [messages.MAIN_TOPIC]))
     stream = stream.withColumn("hour_s", F.col("ts_s") - F.pmod(F.col("ts_s"), F.lit(HOUR)))
     path = os.path.join(folder, "hourly")
     aggregates.restating_aggregate(stream, ["user_id", "hour_s"], [F.sum("spend").cast(TOTAL).alias("spend")],
@@ -502,7 +502,7 @@ def stream_hourly_spend_complete(spark: SparkSession, root: str) -> DataFrame:
 def stream_user_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running purchases and spend per user over the main feed."""
     folder = new_run_folder(spark, "stream-totals")
-    stream = aggregates.decoded_stream(_feed(spark, root, [messages.MAIN_TOPIC]))
+    stream = aggregates.decoded_stream(_feed(feeds.stream_session(spark), root, [messages.MAIN_TOPIC]))
     path = os.path.join(folder, "totals")
     aggregates.restating_aggregate(stream, ["user_id"], [F.count("*").alias("purchases"),
                                                          F.sum("spend").cast(TOTAL).alias("spend")],

@@ -32,6 +32,20 @@ def message_stream(spark: SparkSession, folder: str, topics: Iterable[str] | Non
     return df
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for a stateful stream whose state has ``state_partitions`` partitions.
+
+    A stream's state partition count is fixed when its checkpoint is
+    created (later restarts keep it), so it is chosen here explicitly: by
+    default the cluster's parallelism.  The new session shares the Spark
+    context and its settings otherwise.
+    """
+    session = spark.newSession()
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(n))
+    return session
+
+
 def write_epoch(df: DataFrame, epoch_id: int, path: str) -> None:
     """Write one micro-batch under its epoch, replacing that epoch's earlier attempt."""
     (df.withColumn("epoch", F.lit(epoch_id).cast("long"))
