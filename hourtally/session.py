@@ -26,6 +26,8 @@ def work_root(spark: SparkSession) -> str:
     folder = sc.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder:
+            sc.setCheckpointDir(folder)
     if not folder:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
