@@ -17,20 +17,28 @@ from hourtally.llm.tables import share_package, stored
 LEAST_FIT = 0.2
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """``docs`` as text and ``_rest``, so that no column clashes with those an operator adds."""
+    return docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("_rest"))
+
+
+def _columns(docs: DataFrame) -> list:
+    return [F.col("text") if c == "text" else F.col("_rest")[c].alias(c) for c in docs.columns]
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
     share_package(spark)
-    verdicts = quality.measured(docs.withColumn("_row", F.struct(*docs.columns)), keep=["_row"])
-    return verdicts.where("kept").select("_row.*")
+    return quality.measured(_rows(docs)).where("kept").select(*_columns(docs))
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents written in one of the labelled languages."""
     share_package(spark)
     model = language.train(docs)
-    found = language.identified(docs.withColumn("_row", F.struct(*docs.columns)), model, keep=["_row"])
+    found = language.identified(_rows(docs), model)
     known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("fit") >= LEAST_FIT)
-    return found.where(known | F.lit(not model.languages)).select("_row.*")
+    return found.where(known | F.lit(not model.languages)).select(*_columns(docs))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -24,7 +24,7 @@ from hourtally.llm.tables import stored
 from hourtally.llm.wordarrays import SpanHasher, mix, per_row, split_words, text_slices
 
 ORDER = 2
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # Tokens whose n-grams one task adds up, on average.
 RANGE_TOKENS = 2_000_000
 COUNTED, TUNING, UNSEEN = 0, 1, 2
