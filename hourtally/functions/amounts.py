@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from hourtally.functions.timecols import trim_ws
 
 # Plain decimal text: optional sign, digits, optional fraction.
-AMOUNT_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+AMOUNT_RE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Optional sign and digits: a 64-bit integer when it fits.
-INTEGER_RE = r"^[+-]?[0-9]+$"
+INTEGER_RE = r"^[+-]?[0-9]+\z"
 
 
 def parse_amount(text: Column) -> Column:

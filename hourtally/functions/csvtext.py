@@ -21,7 +21,7 @@ _NEEDS_QUOTES_RE = r'[,"\r\n]'
 
 def strip_cr(line: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(line: Column) -> Column:

@@ -40,8 +40,8 @@ def decode_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
         _field_type(v, "user_id").alias("_user_t"),
         _field_type(v, "spend").alias("_spend_t"),
         F.to_json(F.variant_get(v, "$.spend", "variant")).try_cast("decimal(18,2)").alias("_spend"),
-        F.variant_get(v, "$.timestamp", "bigint").alias("_ts"),
-        F.variant_get(v, "$.user_id", "string").alias("_user"))
+        F.try_variant_get(v, "$.timestamp", "bigint").alias("_ts"),
+        F.try_variant_get(v, "$.user_id", "string").alias("_user"))
     text = F.col("_text")
     ts_t, user_t, spend_t = F.col("_ts_t"), F.col("_user_t"), F.col("_spend_t")
     reason = (

@@ -448,14 +448,10 @@ def load_test_run(spark: SparkSession, root: str, from_s: int = LOAD_FROM_S, to_
 
 # -------------------------------------------------------------- streaming
 
-def _feed(spark: SparkSession, root: str, topics) -> DataFrame:
-    return feeds.message_stream(spark, root, topics, glob="spend_messages.parquet")
-
-
 def drain_message_stream(spark: SparkSession, root: str) -> DataFrame:
     """Drain the main feed as a stream into purchases and quarantine tables; purchases read back."""
     folder = new_run_folder(spark, "drain")
-    feeds.drain_once(spark, _feed(spark, root, [messages.MAIN_TOPIC]), folder)
+    feeds.drain_once(spark, feeds.message_table_stream(spark, root, [messages.MAIN_TOPIC]), folder)
     return feeds.read_epochs(spark, os.path.join(folder, "purchases"), feeds.PURCHASES_SCHEMA).drop("epoch")
 
 
@@ -469,7 +465,7 @@ def fanout_consumers(spark: SparkSession, root: str) -> DataFrame:
     out = None
     for name, topics in CONSUMERS.items():
         sub = os.path.join(folder, name)
-        feeds.drain_once(spark, _feed(spark, root, topics), sub)
+        feeds.drain_once(spark, feeds.message_table_stream(spark, root, topics), sub)
         rows = feeds.read_epochs(spark, os.path.join(sub, "purchases"), feeds.PURCHASES_SCHEMA).select(
             F.lit(name).alias("consumer"), "message_id", "user_id", "ts_s", "spend")
         out = rows if out is None else out.unionByName(rows)
@@ -479,7 +475,7 @@ def fanout_consumers(spark: SparkSession, root: str) -> DataFrame:
 def stream_hourly_spend(spark: SparkSession, root: str, delay: str = "1 hour") -> DataFrame:
     """Hourly spend on event time, final once the watermark passes the hour."""
     folder = new_run_folder(spark, "stream-hourly")
-    stream = aggregates.decoded_stream(_feed(feeds.stream_session(spark), root, [messages.MAIN_TOPIC]))
+    stream = aggregates.decoded_stream(feeds.message_table_stream(feeds.stream_session(spark), root, [messages.MAIN_TOPIC]))
     q = aggregates.start_append(aggregates.hourly_with_delay(stream, delay), os.path.join(folder, "hourly"),
                                 os.path.join(folder, "checkpoint"))
     q.awaitTermination()
@@ -490,7 +486,7 @@ def stream_hourly_spend(spark: SparkSession, root: str, delay: str = "1 hour") -
 def stream_hourly_spend_complete(spark: SparkSession, root: str) -> DataFrame:
     """Hourly spend that never drops late messages; each changed hour is restated."""
     folder = new_run_folder(spark, "stream-hourly-all")
-    stream = aggregates.decoded_stream(_feed(feeds.stream_session(spark), root, [messages.MAIN_TOPIC]))
+    stream = aggregates.decoded_stream(feeds.message_table_stream(feeds.stream_session(spark), root, [messages.MAIN_TOPIC]))
     stream = stream.withColumn("hour_s", F.col("ts_s") - F.pmod(F.col("ts_s"), F.lit(HOUR)))
     path = os.path.join(folder, "hourly")
     aggregates.restating_aggregate(stream, ["user_id", "hour_s"], [F.sum("spend").cast(TOTAL).alias("spend")],
@@ -502,7 +498,7 @@ def stream_hourly_spend_complete(spark: SparkSession, root: str) -> DataFrame:
 def stream_user_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running purchases and spend per user over the main feed."""
     folder = new_run_folder(spark, "stream-totals")
-    stream = aggregates.decoded_stream(_feed(feeds.stream_session(spark), root, [messages.MAIN_TOPIC]))
+    stream = aggregates.decoded_stream(feeds.message_table_stream(feeds.stream_session(spark), root, [messages.MAIN_TOPIC]))
     path = os.path.join(folder, "totals")
     aggregates.restating_aggregate(stream, ["user_id"], [F.count("*").alias("purchases"),
                                                          F.sum("spend").cast(TOTAL).alias("spend")],
@@ -514,7 +510,7 @@ def stream_user_totals(spark: SparkSession, root: str) -> DataFrame:
 def stream_spend_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Per-user spend percentiles merged from sketches stored per stream trigger."""
     folder = new_run_folder(spark, "stream-sketches")
-    stream = aggregates.decoded_stream(_feed(spark, root, [messages.MAIN_TOPIC]))
+    stream = aggregates.decoded_stream(feeds.message_table_stream(spark, root, [messages.MAIN_TOPIC]))
     path = os.path.join(folder, "sketches")
     aggregates.sketch_stream(stream, path, os.path.join(folder, "checkpoint")).awaitTermination()
     stored = feeds.read_epochs(spark, path, "user_id string, sketch binary")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourtally.functions.timecols import HOUR
 from hourtally.operators.rollup import hourly_spend
 from hourtally.schema import TOTAL
 
@@ -24,10 +25,11 @@ def list_transactions(tx: DataFrame, user_id: str, from_s: int, to_s: int,
 def hourly_series(tx: DataFrame, user_id: str, from_s: int, to_s: int) -> DataFrame:
     """One user's hourly sums whose bucket start lies in [from_s, to_s); empty hours absent.
 
-    The user filter is applied before aggregating, so only that user's rows
-    are read and grouped.
+    The user and the times that such hours can hold are filtered before
+    aggregating, so only those rows are read and grouped.
     """
-    hourly = hourly_spend(tx.where(F.col("user_id") == F.lit(user_id)))
+    hourly = hourly_spend(tx.where((F.col("user_id") == F.lit(user_id)) & (F.col("ts_s") >= from_s)
+                                   & (F.col("ts_s") < to_s + HOUR)))
     return (hourly.where((F.col("hour_s") >= from_s) & (F.col("hour_s") < to_s))
             .select("hour_s", "spend"))
 

@@ -175,13 +175,14 @@ def _pyramid_blocks_sql(levels: int, bits: int = PYRAMID_FAN_BITS) -> str:
 
 
 def range_totals(requests: DataFrame, table: DataFrame, time_col: str = "ts_s",
-                 value_col: str = "spend", with_bucket_start: bool = False) -> DataFrame:
+                 value_col: str = "spend", with_bucket_start: bool = False, whole_buckets: bool = False) -> DataFrame:
     """(request_id, total): exact sum of ``value_col`` over the user's rows with
     ``from_s <= time < to_s``; only requests with at least one such row appear.
 
     With ``with_bucket_start`` a second column, ``bucket_total``, sums whole
     hours whose start lies in [from_s, to_s) -- what an hourly rollup answers
-    -- from the same pyramid and edge join.
+    -- from the same pyramid and edge join.  With ``whole_buckets`` only that
+    sum is wanted: ``total`` holds it, and no row is read for partial hours.
     """
     requests = materialize(valid_requests(requests).select("request_id", "user_id", "from_s", "to_s"), "requests")
     rows = (requested_rows(table, requests, time_col).where(F.col(value_col).isNotNull())
@@ -208,13 +209,16 @@ def range_totals(requests: DataFrame, table: DataFrame, time_col: str = "ts_s",
     # keeps its first bucket.
     req = (_clamped(requests, base * HOUR, (last + 1) * HOUR - 1)
            .withColumn("_lo", floor_div(F.col("_from") + (HOUR - 1), HOUR) - base)
-           .withColumn("_hi", floor_div(F.col("_to"), HOUR) - base))
+           .withColumn("_hi", floor_div(F.col("_to") + (HOUR - 1 if whole_buckets else 0), HOUR) - base))
     blocks = materialize(req.select("request_id", "user_id", F.expr(_pyramid_blocks_sql(levels)))
                          .select("request_id", "user_id", F.col("b.lvl").alias("lvl"), F.col("b.blk").alias("blk")),
                          "range-blocks")
     whole_hours = pyramid.join(blocks, ["user_id", "lvl", "blk"]).select(
         "request_id", "_s", F.col("_s").alias("_bs"))
 
+    if whole_buckets:
+        return whole_hours.groupBy("request_id").agg(F.sum("_s").cast(TOTAL).alias("total"))
+
     # Partial hours at either end, summed from the rows of just those hours.
     left_h = floor_div(F.col("_from"), HOUR)
     right_h = floor_div(F.col("_to"), HOUR)
@@ -228,7 +232,8 @@ def range_totals(requests: DataFrame, table: DataFrame, time_col: str = "ts_s",
         req.select("request_id", "user_id", F.explode(F.filter(F.array(left, right), lambda s: s["ok"])).alias("e"))
         .select("request_id", "user_id", F.col("e.h").alias("_hh"), F.col("e.a").alias("_a"),
                 F.col("e.b").alias("_b"), F.col("e.whole").alias("_whole")), "range-edges")
-    edge_rows = rows.withColumn("_hh", floor_div(F.col("_t"), HOUR))
+    # One row a second at most, so an edge meets no more than 3,600 however large the table.
+    edge_rows = rows.groupBy("user_id", "_t").agg(F.sum("_v").alias("_v")).withColumn("_hh", floor_div(F.col("_t"), HOUR))
     in_segment = (F.col("_t") >= F.col("_a")) & (F.col("_t") < F.col("_b"))
     # The right edge's hour starts inside the range, so a bucket-start total takes all of it.
     partial = (edge_rows.join(edges, ["user_id", "_hh"])

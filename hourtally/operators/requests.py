@@ -59,12 +59,11 @@ def answer_sum(requests: DataFrame, hourly: DataFrame) -> DataFrame:
 def answer_sum_from_purchases(requests: DataFrame, tx: DataFrame) -> DataFrame:
     """The same answers as :func:`answer_sum`, computed from purchases in one pass.
 
-    The hourly rollup's sum over buckets starting in [from_s, to_s) equals the
-    whole hours of the range plus the whole hour holding ``to_s``; both come
-    from one pyramid over the purchases, without materialising the rollup.
+    Hours that start in [from_s, to_s) are whole hours once both bounds are
+    rounded up, so the pyramid of hourly sums answers alone and no request
+    meets raw purchases.
     """
-    totals = (range_totals(requests, tx.select("user_id", "ts_s", "spend"), "ts_s", "spend", with_bucket_start=True)
-              .select("request_id", F.col("bucket_total").alias("total")).where(F.col("total").isNotNull()))
+    totals = range_totals(requests, tx.select("user_id", "ts_s", "spend"), "ts_s", "spend", whole_buckets=True)
     return totals_for_all(requests.select("request_id", "user_id", "from_s", "to_s"), totals)
 
 

@@ -25,8 +25,8 @@ from hourtally.session import work_root
 
 # Draws per chunk of the two-level prefix sum.
 CHUNK = 1024
-# Most draws one user's sequence may need (the largest array Spark can sequence).
-MAX_DRAWS_PER_USER = 2 ** 31 - 1 - CHUNK
+# Most draws one user's sequence may need: as many chunks as Spark can list in an array.
+MAX_DRAWS_PER_USER = (2 ** 31 - 16) * CHUNK
 # Lowest and highest amount, in currency units.
 SPEND_LOW, SPEND_HIGH = 20, 100
 _TWO53 = float(2 ** 53)
@@ -41,26 +41,29 @@ def _uniform(seed: int, user: str, idx: str, purpose: int, open_low: bool):
 
 def _draw_count(scale: F.Column, span: int) -> F.Column:
     """Draws that pass ``span`` seconds with a wide margin: mean, plus 8 standard deviations."""
-    q = F.exp(-1.0 / scale)
-    mean = q / (1 - q)  # mean of floor(Exp(scale))
-    var = q / ((1 - q) * (1 - q))
+    mean = 1 / F.expm1(1 / scale)  # mean of floor(Exp(scale)); exact for any large scale
+    var = mean * (mean + 1)
     safe_mean = F.greatest(mean, F.lit(1e-9))
     need = (span + 1) / safe_mean + 8 * F.sqrt(F.lit(span + 1) * var / (safe_mean * safe_mean * safe_mean)) + 16
     return F.ceil(need).cast("long")
 
 
-def _draws(users: DataFrame, seed: int) -> DataFrame:
-    """(user_id, scale, c, i, gap, spend) for draws i = 1..n of every user, by chunk."""
+def _draws(users: DataFrame, seed: int, span: int) -> DataFrame:
+    """(user_id, scale, c, i, gap, spend) for draws i = 1..n of every user, by chunk.
+
+    A gap that leaves the window of ``span`` seconds is cut to just beyond it,
+    so that no sum of gaps overflows.
+    """
     chunks = users.select("user_id", "scale", "n",
                           F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / CHUNK).cast("long")))
-                          .alias("c"))
+                          .alias("c")).repartition("user_id", "c")  # a busy user's draws spread over all tasks
     draws = chunks.select("user_id", "scale", "n", "c",
                           F.explode(F.sequence(F.col("c") * CHUNK + 1,
                                                F.least(F.col("n"), (F.col("c") + 1) * CHUNK))).alias("i"))
     u = _uniform(seed, "user_id", "i", 1, open_low=True)
     v = _uniform(seed, "user_id", "i", 2, open_low=False)
     return draws.select("user_id", "scale", "c", "i",
-                        F.floor(-F.col("scale") * F.log(u)).cast("long").alias("gap"),
+                        F.least(F.floor(-F.col("scale") * F.log(u)), F.lit(span + 1)).cast("long").alias("gap"),
                         (F.lit(SPEND_LOW) + F.lit(SPEND_HIGH - SPEND_LOW) * v).cast("decimal(18,2)").alias("spend"))
 
 
@@ -79,7 +82,7 @@ def generate_spend(profiles: DataFrame, from_s: int, to_s: int, seed: int) -> Da
                          "its mean gap is too small for whole-second gaps to pass the window end")
     # Make sure each user's draws pass to_s; the margin makes a second round rare.
     for _ in range(64):
-        totals = _draws(users, seed).groupBy("user_id").agg(F.sum("gap").alias("_total"))
+        totals = _draws(users, seed, span).groupBy("user_id").agg(F.sum("gap").alias("_total"))
         short = totals.where(F.col("_total") <= span)
         if short.limit(1).count() == 0:
             break
@@ -87,7 +90,9 @@ def generate_spend(profiles: DataFrame, from_s: int, to_s: int, seed: int) -> Da
                  .select("user_id", "scale",
                          F.when(F.col("_short"), F.col("n") * 2).otherwise(F.col("n")).alias("n"))
                  .checkpoint())
-    draws = _draws(users, seed)
+    else:
+        raise RuntimeError("the draws of some profile do not pass the end of the window")
+    draws = _draws(users, seed, span)
     chunk_totals = draws.groupBy("user_id", "c").agg(F.sum("gap").alias("_chunk_gap"))
     before = Window.partitionBy("user_id").orderBy("c").rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunk_totals.select("user_id", "c", F.coalesce(F.sum("_chunk_gap").over(before), F.lit(0))
@@ -102,5 +107,4 @@ def generate_spend(profiles: DataFrame, from_s: int, to_s: int, seed: int) -> Da
 
 def expected_count(scale: float, span: int) -> float:
     """Expected number of purchases in ``span`` seconds for a mean gap ``scale``."""
-    q = math.exp(-1.0 / scale)
-    return span / (q / (1 - q))
+    return span * math.expm1(1.0 / scale)

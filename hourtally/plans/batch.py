@@ -178,10 +178,12 @@ def write_batch_partials(tx: DataFrame, windows: DataFrame, partials_path: str)
     """Partial hourly sums per batch window (start included), stored by batch_id.
 
     Dynamic partition overwrite makes a rerun of a batch replace that batch's
-    partials instead of adding to them.
+    partials instead of adding to them.  It only replaces partitions that get
+    a row, so each window also gets a marker: a row without user and hour.
     """
     rows = rows_in_windows(usable(tx).select("user_id", "ts_s", "spend"), windows, closed="left")
-    partials = hourly_spend(rows, keys=("batch_id",))
+    partials = hourly_spend(rows, keys=("batch_id",)).unionByName(
+        windows.select("batch_id").distinct(), allowMissingColumns=True)
     (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(partials_path))
 
@@ -190,7 +192,7 @@ def read_partials(spark: SparkSession, partials_path: str) -> DataFrame:
     return spark.read.schema(
         T.StructType([T.StructField("user_id", T.StringType()), T.StructField("hour_s", T.LongType()),
                       T.StructField("spend", TOTAL), T.StructField("batch_id", T.LongType())])
-    ).parquet(partials_path)
+    ).parquet(partials_path).where(F.col("hour_s").isNotNull())
 
 
 def incremental_hourly(tx: DataFrame, windows: DataFrame, partials_path: str) -> DataFrame:
@@ -231,14 +233,15 @@ def replay_runs(purchases: DataFrame, batch_runs: DataFrame, folder: str, runs_p
                 .select(F.col("seg_from").alias("batch_id"), F.col("seg_from").alias("from_s"),
                         F.col("seg_to").alias("to_s")).distinct())
         seg_rows = rows_in_windows(rows, segs, closed="left")
-        (hourly_spend(seg_rows, keys=("batch_id",)).withColumnRenamed("batch_id", "segment")
+        (hourly_spend(seg_rows, keys=("batch_id",)).unionByName(segs.select("batch_id"), allowMissingColumns=True)
+         .withColumnRenamed("batch_id", "segment")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("segment").parquet(partials_path))
         spark.createDataFrame([(b,) for b, _, _ in group], "batch_id long").write.mode("append").parquet(progress_path)
     partials = spark.read.schema(
         T.StructType([T.StructField("user_id", T.StringType()), T.StructField("hour_s", T.LongType()),
                       T.StructField("spend", TOTAL), T.StructField("segment", T.LongType())])
-    ).parquet(partials_path)
+    ).parquet(partials_path).where(F.col("hour_s").isNotNull())
     return merge_hourly(partials)
 
 

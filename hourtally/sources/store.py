@@ -44,8 +44,8 @@ def write_day_partitioned(rows: DataFrame, path: str, mode: str = "append",
         dated = dated.repartitionByRange(*extra_partitions, "day", "user_id")
     ordered = dated.sortWithinPartitions(*extra_partitions, "day", "user_id", "ts_s")
     writer = ordered.write.mode(mode).partitionBy(*extra_partitions, "day")
-    if extra_partitions and mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    if mode == "overwrite":  # said outright, so that a session's own default does not matter
+        writer = writer.option("partitionOverwriteMode", "dynamic" if extra_partitions else "static")
     writer.parquet(path)
 
 
@@ -63,6 +63,18 @@ def read_stored(spark: SparkSession, path: str, value_type: T.DataType = TOTAL,
     return spark.read.schema(stored_schema(value_type, extra)).parquet(path)
 
 
+def read_range(spark: SparkSession, store_root: str, dataset: str, user_id: str, from_s: int, to_s: int) -> DataFrame:
+    """One user's stored rows with from_s <= ts_s < to_s; only the days of the range are opened.
+
+    For ``hour`` the time is the start of the hour, so this answers hourly
+    reads from the stored rollup.
+    """
+    rows = read_stored(spark, dataset_path(store_root, dataset), T.DecimalType(18, 2) if dataset == "list" else TOTAL)
+    day = lambda s: utc_day(F.lit(s).cast("long"))
+    return (rows.where(F.col("day").between(day(from_s), day(to_s)) & (F.col("user_id") == user_id)
+                       & (F.col("ts_s") >= from_s) & (F.col("ts_s") < to_s)).select("user_id", "ts_s", "spend"))
+
+
 def dataset_path(store_root: str, dataset: str) -> str:
     return os.path.join(store_root, dataset)
 

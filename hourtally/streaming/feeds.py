@@ -12,18 +12,21 @@ from pyspark.errors import AnalysisException
 
 from hourtally.schema import SPEND_MESSAGES
 from hourtally.sources.messages import split_decoded
+from hourtally.tables import table_path
 
 MESSAGES_FILE_GLOB = "spend_messages*.parquet"
 
 
 def message_stream(spark: SparkSession, folder: str, topics: Iterable[str] | None = None,
-                   glob: str = MESSAGES_FILE_GLOB, max_files_per_trigger: int | None = None) -> DataFrame:
+                   glob: str | None = MESSAGES_FILE_GLOB, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of queued messages landing as Parquet files in ``folder``.
 
     The schema is declared, so no file is sampled, and only files matching
-    ``glob`` are read.
+    ``glob`` (None: all) are read.
     """
-    reader = (spark.readStream.schema(SPEND_MESSAGES).option("pathGlobFilter", glob))
+    reader = spark.readStream.schema(SPEND_MESSAGES)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.parquet(folder)
@@ -32,6 +35,15 @@ def message_stream(spark: SparkSession, folder: str, topics: Iterable[str] | Non
     return df
 
 
+def message_table_stream(spark: SparkSession, root: str, topics: Iterable[str] | None = None) -> DataFrame:
+    """The ``spend_messages`` table under ``root`` as a stream, whether it is one file or a folder of part files.
+
+    A stream may only start from a plain path if that is a folder; a pattern
+    may match either.
+    """
+    return message_stream(spark, table_path(root, "spend_messages")[:-1] + "[t]", topics, glob=None)
+
+
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
     """A session for a stateful stream whose state has ``state_partitions`` partitions.
 
