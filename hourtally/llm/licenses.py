@@ -53,7 +53,7 @@ def _notices() -> list[tuple[str, list[str], int]]:
     A block is twice as long as its step, so a passage of ``step`` words lies whole in one.
     """
     cut = [(label, [w for w in re.split(_BREAK, text.lower()) if w]) for label, texts in NOTICES.items() for text in texts]
-    return [(label, sorted(set(words)), 8 if len(words) <= 8 else 32) for label, words in cut]
+    return [(label, sorted(set(words)), max(4, 1 << (len(words) - 1).bit_length())) for label, words in cut]
 
 
 def _array(items: list) -> Column:
