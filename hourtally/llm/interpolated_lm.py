@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from hourtally.llm.wordarrays import SpanHasher, mix, per_row, split_words, text
 ORDER = 2
 BLOCK_BYTES = 4 << 20
 # Tokens whose n-grams one task adds up, on average.
-RANGE_TOKENS = 2_000_000
+RANGE_TOKENS = 1_000_000
 COUNTED, TUNING, UNSEEN = 0, 1, 2
 START, END = np.uint64(1), np.uint64(2)
 EM_ROUNDS = 60
@@ -35,6 +36,25 @@ STEPS, LOWEST = 2, 80
 _BLOCKS = "block long, doc_ids array<long>, roles array<int>, sizes array<int>, codes binary, words binary"
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Integers as compressed byte planes; the high bytes of counts and of gaps between sorted hashes are mostly zero."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _packed_hashes(hashes: np.ndarray) -> bytes:
+    return _packed(np.diff(hashes, prepend=np.uint64(0)))
+
+
+def _unpacked_hashes(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, "<u8"), dtype=np.uint64)
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     """Blocks of whole texts as numbers into the block's sorted word hashes."""
     def number(batches):
@@ -51,8 +71,8 @@ def _blocks(docs: DataFrame) -> DataFrame:
                 whole = batch.slice(first, last - first)
                 yield pa.RecordBatch.from_pylist([{
                     "block": (part[0].as_py() << 32) | count, "doc_ids": whole.column("doc_id").to_pylist(),
-                    "roles": whole.column("role").to_numpy(), "sizes": sizes, "codes": codes.astype("<u4").tobytes(),
-                    "words": known.tobytes()}], arrow)
+                    "roles": whole.column("role").to_numpy(), "sizes": sizes, "codes": _packed(codes.astype("<u4")),
+                    "words": _packed_hashes(known)}], arrow)
                 count += 1
 
     arrow = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("roles", pa.list_(pa.int32())),
@@ -67,7 +87,7 @@ class _Grams:
         sizes = row["sizes"].values.to_numpy()
         self.bounds = np.concatenate([[0], np.cumsum(sizes)])
         self.role = np.repeat(row["roles"].values.to_numpy(), sizes)
-        stream = np.frombuffer(row["words"].as_py(), np.uint64)[np.frombuffer(row["codes"].as_py(), "<u4")]
+        stream = _unpacked_hashes(row["words"].as_py())[_unpacked(row["codes"].as_py(), "<u4")]
         place = np.arange(len(stream)) - np.repeat(self.bounds[:-1], sizes)
         self.scored = place > 0
         self.keys, self.at, gram = [], [], stream
@@ -95,8 +115,8 @@ def _questions(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
                               for role in (COUNTED, TUNING)]
                     part = ((keys >> np.uint64(40)) * np.uint64(ranges)) >> np.uint64(24)
                     cuts = np.searchsorted(part, np.arange(ranges + 1, dtype=np.uint64))
-                    rows = [{"n": k, "part": p, "block": row["block"].as_py(), "keys": keys[a:b].tobytes(),
-                             "counted": counts[0][a:b].tobytes(), "tuning": counts[1][a:b].tobytes()}
+                    rows = [{"n": k, "part": p, "block": row["block"].as_py(), "keys": _packed_hashes(keys[a:b]),
+                             "counted": _packed(counts[0][a:b]), "tuning": _packed(counts[1][a:b])}
                             for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
                     yield pa.RecordBatch.from_pylist(rows, arrow)
 
@@ -107,14 +127,14 @@ def _questions(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Total counts for one range, as asked by each block; block -1 holds the numbers of distinct words."""
-    get = lambda c, kind: [np.frombuffer(x.as_py(), kind) for x in questions.column(c)]
-    keys = get("keys", np.uint64)
+    get = lambda c, unpack: [unpack(x.as_py()) for x in questions.column(c)]
+    keys = get("keys", _unpacked_hashes)
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = [np.bincount(at, np.concatenate(get(c, "<u4")), len(distinct)).astype("<u8") for c in ("counted", "tuning")]
+    totals = [np.bincount(at, np.concatenate(get(c, lambda x: _unpacked(x, "<u4"))), len(distinct)).astype("<u8") for c in ("counted", "tuning")]
     cuts = np.cumsum([0, *map(len, keys)])
     n, part = questions.column("n")[0].as_py(), questions.column("part")[0].as_py()
-    rows = [{"n": n, "part": part, "block": block.as_py(), "counted": totals[0][at[a:b]].tobytes(),
-             "tuning": totals[1][at[a:b]].tobytes(), "words": 0, "counted_words": 0}
+    rows = [{"n": n, "part": part, "block": block.as_py(), "counted": _packed(totals[0][at[a:b]]),
+             "tuning": _packed(totals[1][at[a:b]]), "words": 0, "counted_words": 0}
             for block, a, b in zip(questions.column("block"), cuts, cuts[1:])]
     if n == 0:
         real = distinct != START
@@ -134,7 +154,7 @@ def _estimates(grams: _Grams, answers: pa.Table, order: int, tuning: bool, token
     rows = sorted(answers.select(["n", "part", "counted", "tuning"]).to_pylist(), key=lambda r: (r["n"], r["part"]))
     estimates, context = [np.full(len(grams.role), 1 / (words + 1))], np.full(len(grams.role), tokens)
     for k in range(order):
-        total = np.concatenate([np.frombuffer(r["counted"], "<u8") + (0 if tuning else np.frombuffer(r["tuning"], "<u8"))
+        total = np.concatenate([_unpacked(r["counted"], "<u8") + (0 if tuning else _unpacked(r["tuning"], "<u8"))
                                 for r in rows if r["n"] == k]).astype(np.int64)
         count = np.where(grams.at[k] >= 0, total[grams.at[k]], 0)
         if k == 0:
