@@ -314,7 +314,7 @@ def stage_messages_to_csv(spark: SparkSession, root: str, topic: str = messages.
     folder = new_run_folder(spark, "stage-messages")
     decoded = messages.decode_messages(_messages(spark, root).where(F.col("topic") == topic))
     staging.write_staging_file(decoded, folder, order_by=("message_id",))
-    return staging.number_lines(staging.read_staging_lines(spark, folder)).select("line_no", "line")
+    return staging.read_staging_lines(spark, folder)
 
 
 def ingest_message_batch(spark: SparkSession, root: str, batch_id: int = 1,
@@ -360,7 +360,7 @@ def csv_write_staging(spark: SparkSession, root: str, from_s: int = WINDOW_FROM_
     folder = new_run_folder(spark, "csv-staging")
     rows = rollup.usable(rollup.batch_rows(_tx(spark, root), from_s, to_s))
     staging.write_staging_file(rows, folder)
-    return staging.read_staging_lines(spark, folder)
+    return staging.read_staging_lines(spark, folder).select("line")
 
 
 def ingest_staged_csv_batch(spark: SparkSession, root: str, batch_id: int = 1) -> DataFrame:
@@ -437,10 +437,7 @@ def load_test_run(spark: SparkSession, root: str, from_s: int = LOAD_FROM_S, to_
                          F.current_timestamp().alias("publish_ts"), F.col("value").alias("payload")))
     staged = os.path.join(folder, "staging")
     staging.write_staging_file(messages.decode_messages(published), staged)
-    purchases = (spark.read.schema("timestamp long, user_id string, spend decimal(18,2)")
-                 .option("header", True).option("mode", "DROPMALFORMED").option("escape", '"')
-                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                 .csv(staged).withColumnRenamed("timestamp", "ts_s"))
+    purchases = staging.accepted_rows(staging.as_staged_lines(staging.read_staging_lines(spark, staged)))
     store_root = os.path.join(folder, "store")
     batch.run_batch(purchases, store_root, from_s, to_s)
     return store.read_datasets(spark, store_root)
@@ -517,17 +514,22 @@ def stream_spend_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return percentiles.sketch_percentiles(percentiles.merge_sketches(stored))
 
 
-def stream_late_drop_audit(spark: SparkSession, root: str, delay_s: int = HOUR,
-                           trigger_s: int = 600) -> DataFrame:
-    """Main-feed messages an hourly aggregation with a one-hour delay drops as late."""
-    msgs = _messages(spark, root).where(F.col("topic") == messages.MAIN_TOPIC)
-    decoded = messages.with_decoded(msgs)
-    with_arrival = decoded.where(F.col("_d.reason").isNull()).select(
-        "message_id", "publish_ts", F.col("_d.user_id").alias("user_id"), F.col("_d.ts_s").alias("ts_s"),
-        F.col("_d.spend").alias("spend"))
-    return aggregates.late_drop_audit(with_arrival, delay_s, trigger_s)
-
+def stream_late_drop_audit(spark: SparkSession, root: str, delay: str = "1 hour",
+                           files_per_trigger: int = 16) -> DataFrame:
+    """Main-feed messages that the hourly stream dropped as late, per user and hour.
 
+    Runs the stream, a few files of the feed at a time, and compares the hours
+    that it closed with all messages of the feed.
+    """
+    folder = new_run_folder(spark, "stream-late")
+    feed = feeds.message_table_stream(feeds.stream_session(spark), root, [messages.MAIN_TOPIC], files_per_trigger)
+    path = os.path.join(folder, "hourly")
+    q = aggregates.start_append(aggregates.hourly_with_delay(aggregates.decoded_stream(feed), delay), path,
+                                os.path.join(folder, "checkpoint"))
+    q.awaitTermination()
+    emitted = spark.read.schema("user_id string, hour_s bigint, spend decimal(28,2), messages bigint").parquet(path)
+    purchases = messages.decode_messages(_messages(spark, root).where(F.col("topic") == messages.MAIN_TOPIC))
+    return aggregates.late_drops(emitted, purchases, aggregates.final_before(q))
 
 
 def reference_sql(name: str) -> str:

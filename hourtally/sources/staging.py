@@ -10,7 +10,7 @@ group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourtally.functions.amounts import AMOUNT_RE, INTEGER_RE, amount_text
@@ -86,49 +86,41 @@ def line_text(rows: DataFrame):
                        amount_text(F.col("spend")))
 
 
-def csv_line(rows: DataFrame) -> DataFrame:
-    """Render purchases as staging lines."""
-    return rows.select(line_text(rows).alias("line"))
-
-
 def write_staging_file(rows: DataFrame, folder: str, order_by: tuple[str, ...] = ()) -> None:
     """Write purchases as one CSV staging file with a header, replacing the previous one.
 
-    Lines keep spaces in user ids and quote minimally.  A staging file is one
-    sequential text: lines are rendered in parallel, then one task sorts and
-    writes them -- the header first, then rows in ``order_by`` order (any
-    order when empty).
+    The file is a folder of parts that follow each other by number, each
+    written by its own task: the first holds the header alone, the others the
+    lines, in ``order_by`` order (any order when empty).  Lines keep spaces in
+    user ids and quote minimally.
     """
-    spark = rows.sparkSession
-    keys = [F.col(c) for c in order_by]
-    lines = rows.select(line_text(rows).alias("line"), F.lit(1).alias("_first"), *keys)
-    header = spark.createDataFrame([(HEADER, 0)], "line string, _first int")
-    for c in order_by:
-        header = header.withColumn(c, F.lit(None).cast(lines.schema[c].dataType))
-    (header.unionByName(lines).repartition(1).sortWithinPartitions("_first", *order_by)
-     .select("line").write.mode("overwrite").text(folder))
-
-
-def read_staging_lines(spark, folder: str) -> DataFrame:
-    """The text lines of written staging files."""
-    return spark.read.text(folder).withColumnRenamed("value", "line")
+    lines = rows.select(line_text(rows).alias("line"), *order_by)
+    if order_by:
+        lines = lines.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    header = rows.sparkSession.createDataFrame([(HEADER,)], "line string").coalesce(1)
+    header.union(lines.select("line")).write.mode("overwrite").text(folder)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add 1-based ``line_no`` in file order to lines read from one text file.
+def read_staging_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(line_no, line) of a staging file, numbered from 1 through all its parts.
 
-    Row ids grow along the file within each partition; a per-partition row
-    count and its running sum (one row per partition) turn them into line
-    numbers without funnelling the lines through one task.
+    Spark reads the parts in any order, but the lines of one block of a part
+    together and in order.  A running count over the blocks therefore numbers
+    the lines where they are.
     """
-    from pyspark.sql import Window
-
-    with_id = lines.withColumn("_id", F.monotonically_increasing_id())
-    with_part = with_id.withColumn("_part", F.shiftright(F.col("_id"), 33))
-    counts = with_part.groupBy("_part").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (with_part.join(F.broadcast(offsets), "_part")
-            .withColumn("line_no", (F.col("_offset") + (F.col("_id") - F.shiftleft(F.col("_part"), 33)) + 1)
-                        .cast("int"))
-            .drop("_id", "_part", "_offset"))
+    name = F.col("_metadata.file_name")
+    block = F.struct(F.regexp_extract(name, r"part-(\d+)", 1).cast("long").alias("part"), name.alias("name"),
+                     F.col("_metadata.file_block_start").alias("at"))
+    lines = spark.read.text(folder).select(block.alias("_block"), F.col("value").alias("line"),
+                                           F.monotonically_increasing_id().alias("_id"))
+    blocks = lines.groupBy("_block").agg(F.count("*").alias("n"), F.min("_id").alias("first"))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.select("_block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("_shift"))
+    return lines.join(broadcast_if_small(shifts), "_block").select(
+        (F.col("_id") + F.col("_shift")).cast("int").alias("line_no"), "line")
+
+
+def as_staged_lines(lines: DataFrame, file_id: int = 1, batch_id: int = 1) -> DataFrame:
+    """Lines of one staging file (line_no, line) in the layout that :func:`parse_staged` reads."""
+    return lines.select(F.col("line_no").cast("long").alias("line_id"), F.lit(file_id).cast("long").alias("file_id"),
+                        F.lit(batch_id).cast("long").alias("batch_id"), "line_no", "line")

@@ -12,7 +12,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,12 +32,12 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
 
 
 def hourly_with_delay(purchases: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Append-mode hourly sums: (user_id, hour_s, spend) emitted once the watermark passes the hour."""
+    """Append-mode hourly sums: (user_id, hour_s, spend, messages) emitted once the watermark passes the hour."""
     timed = purchases.withColumn("event_time", F.timestamp_seconds(F.col("ts_s")))
     return (timed.withWatermark("event_time", delay)
             .groupBy("user_id", F.window("event_time", "1 hour").alias("w"))
-            .agg(F.sum("spend").cast(TOTAL).alias("spend"))
-            .select("user_id", whole_seconds(F.col("w.start")).alias("hour_s"), "spend"))
+            .agg(F.sum("spend").cast(TOTAL).alias("spend"), F.count("*").alias("messages"))
+            .select("user_id", whole_seconds(F.col("w.start")).alias("hour_s"), "spend", "messages"))
 
 
 def start_append(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
@@ -71,27 +74,26 @@ def sketch_stream(purchases: DataFrame, path: str, checkpoint: str, k: int = KLL
             .trigger(availableNow=True).start())
 
 
-def late_drop_audit(purchases_with_arrival: DataFrame, delay_s: int = HOUR, trigger_s: int = 600) -> DataFrame:
-    """Messages an hourly aggregation with a watermark drops as too late, per user and hour.
+def final_before(query: StreamingQuery) -> int:
+    """The epoch second up to which a finished stream's hours are closed: its last watermark."""
+    mark = query.lastProgress["eventTime"].get("watermark", "1970-01-01T00:00:00.000Z")
+    return math.floor(datetime.fromisoformat(mark).timestamp())
+
+
+def late_drops(emitted: DataFrame, purchases: DataFrame, final_s: int) -> DataFrame:
+    """Purchases missing from the hours that :func:`hourly_with_delay` emitted, per user and hour.
 
-    Arrivals are grouped into triggers of ``trigger_s`` seconds of publish
-    time.  The watermark during a trigger is the latest event time of all
-    earlier triggers minus ``delay_s``; a message whose hour ended at or
-    before that watermark is dropped.  Trigger maxima form a small table,
-    so the running maximum is a window over triggers, not over messages.
+    ``purchases`` are all that the stream was given.  Only hours that ended by
+    ``final_s`` are compared; later ones may still be emitted.
     """
-    arrivals = purchases_with_arrival.withColumn("_trigger", bucket_start(whole_seconds(F.col("publish_ts")),
-                                                                          trigger_s))
-    per_trigger = arrivals.groupBy("_trigger").agg(F.max("ts_s").alias("_max_ts"))
-    earlier = Window.orderBy("_trigger").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_trigger.select("_trigger", (F.max("_max_ts").over(earlier) - delay_s).alias("_watermark"))
     hour = bucket_start(F.col("ts_s"), HOUR)
-    dropped = (arrivals.join(marks, "_trigger")
-               .where(F.col("_watermark").isNotNull() & (hour + HOUR <= F.col("_watermark"))))
-    return (dropped.groupBy("user_id", hour.alias("hour_s"))
-            .agg(F.count("*").alias("dropped_messages"), F.sum("spend").cast(TOTAL).alias("dropped_spend"),
-                 F.max(F.col("_watermark") - (hour + HOUR)).alias("max_lateness_s")))
+    given = (purchases.where(hour + HOUR <= final_s).groupBy("user_id", hour.alias("hour_s"))
+             .agg(F.count("*").alias("n"), F.sum("spend").cast(TOTAL).alias("total")))
+    counted = emitted.select("user_id", "hour_s", "messages", "spend")
+    return given.join(counted, ["user_id", "hour_s"], "left").select(
+        "user_id", "hour_s", (F.col("n") - F.coalesce("messages", F.lit(0))).alias("dropped_messages"),
+        (F.col("total") - F.coalesce("spend", F.lit(0))).cast(TOTAL).alias("dropped_spend")).where("dropped_messages > 0")
 
 
 __all__ = ["decoded_stream", "hourly_with_delay", "start_append", "restating_aggregate", "latest_rows",
-           "sketch_stream", "late_drop_audit"]
+           "sketch_stream", "final_before", "late_drops"]

@@ -35,13 +35,15 @@ def message_stream(spark: SparkSession, folder: str, topics: Iterable[str] | Non
     return df
 
 
-def message_table_stream(spark: SparkSession, root: str, topics: Iterable[str] | None = None) -> DataFrame:
+def message_table_stream(spark: SparkSession, root: str, topics: Iterable[str] | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The ``spend_messages`` table under ``root`` as a stream, whether it is one file or a folder of part files.
 
     A stream may only start from a plain path if that is a folder; a pattern
     may match either.
     """
-    return message_stream(spark, table_path(root, "spend_messages")[:-1] + "[t]", topics, glob=None)
+    return message_stream(spark, table_path(root, "spend_messages")[:-1] + "[t]", topics, glob=None,
+                          max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:

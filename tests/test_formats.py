@@ -101,7 +101,7 @@ def test_csv_write_read_round_trip(spark, tmp_path):
     tx = spark.createDataFrame(rows, PURCHASE)
     folder = str(tmp_path / "staging")
     staging.write_staging_file(tx, folder)
-    lines = [r.line for r in staging.read_staging_lines(spark, folder).collect()]
+    lines = [r.line for r in staging.read_staging_lines(spark, folder).orderBy("line_no").collect()]
     assert lines[0] == "timestamp,user_id,spend"
     parsed = list(csv.reader(io.StringIO("\n".join(lines))))
     assert sorted((u, int(t), D(s)) for t, u, s in parsed[1:]) == sorted((u, t, s) for u, t, s in rows)
