@@ -7,10 +7,16 @@ from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import regex
 
-from hourtally.llm.chunks import PartTable
+from hourtally.llm.chunks import LONGEST_HELD, PartTable
 
 END_ID = 0
+# The words that byte-level BPE merges within, and the characters on whose kind all Unicode versions agree.
+_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_SETTLED = regex.compile(r"[\t\n\r\x20-\x7E\xA1-\u024F]*")
+# Distinct words held in a worker's table before it starts anew.
+WORDS_HELD = 800_000
 
 
 def default_file() -> str:
@@ -30,8 +36,25 @@ def encoder(path: str) -> Callable[[str | None], bytes]:
 
     tokenizer = Tokenizer.from_file(path)
 
+    words: dict[str, bytes] = {}
+
+    def merged(text: str) -> bytes:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def encode(part: str, head: bool) -> bytes:
-        return np.array(tokenizer.encode(part if head else " " + part, add_special_tokens=False).ids, "<u4").tobytes()
+        text = part if head else " " + part
+        if not _SETTLED.fullmatch(text) or "<|" in text:  # may hold a special token
+            return merged(text)
+        if len(words) > WORDS_HELD:
+            words.clear()
+        ids = []
+        for word in _WORDS.findall(text):
+            if (found := words.get(word)) is None:
+                found = merged(word)
+                if len(word) <= LONGEST_HELD:
+                    words[word] = found
+            ids.append(found)
+        return b"".join(ids)
 
     table, end = PartTable(encode, _is_open), np.array([END_ID], "<u4").tobytes()
     return lambda text: b"".join(table(text or "")) + end
