@@ -109,6 +109,21 @@ def test_csv_write_read_round_trip(spark, tmp_path):
     assert staging.read_staging_lines(spark, folder).count() == 2
 
 
+def test_staging_file_of_many_parts_keeps_order_and_numbers(spark, tmp_path):
+    tx = spark.range(5000).select(F.concat(F.lit("u"), "id").alias("user_id"), F.col("id").alias("ts_s"),
+                                  F.lit(1).cast("decimal(18,2)").alias("spend")).repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        staging.write_staging_file(tx, str(tmp_path / "staging"), order_by=("ts_s",))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "staging").glob("part-*"))) > 2
+    lines = staging.read_staging_lines(spark, str(tmp_path / "staging"))
+    got = sorted((r.line_no, r.line) for r in lines.collect())
+    assert got == [(1, staging.HEADER)] + [(i + 2, f"{i},u{i},1.00") for i in range(5000)]
+    assert staging.accepted_rows(staging.as_staged_lines(lines)).count() == 5000
+
+
 def test_kv_cells(spark):
     cells = spark.createDataFrame([
         ("u1#1704070800", "dcflist", "dc", "50.5", None),

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from hourtally.operators import percentiles
@@ -90,6 +91,24 @@ def test_watermark_drops_late_and_finalises_hours(spark, tmp_path):
     assert run() == {0: D("135.50"), 3600: D("50.50"), 7200: D("99.99")}
 
 
+@pytest.mark.parametrize("late", [True, False])
+def test_late_report_finds_what_the_hourly_stream_dropped(spark, tmp_path, late):
+    src, out, ck = (str(tmp_path / x) for x in ("src", "hourly", "ck"))
+    arrivals = [[msg(1, T0 + 1, "a", "1.00"), msg(2, T0 + 30000, "a", "2.00")],
+                [msg(3, T0 + (2 if late else 30001), "a", "4.00"), msg(4, T0 + (3700 if late else 30002), "b", "8.00")],
+                [msg(5, T0 + 60000, "b", "16.00")]]
+    for i, batch in enumerate(arrivals):
+        land(src, str(i), batch)
+        stream = aggregates.decoded_stream(feeds.message_stream(spark, src, [messages.MAIN_TOPIC]))
+        q = aggregates.start_append(aggregates.hourly_with_delay(stream, "10 minutes"), out, ck)
+        q.awaitTermination()
+    emitted = spark.read.schema("user_id string, hour_s long, spend decimal(28,2), messages long").parquet(out)
+    given = messages.decode_messages(spark.read.parquet(src))
+    got = sorted((r.user_id, r.hour_s - T0, r.dropped_messages, r.dropped_spend)
+                 for r in aggregates.late_drops(emitted, given, aggregates.final_before(q)).collect())
+    assert got == ([("a", 0, 1, D("4.00")), ("b", 3600, 1, D("8.00"))] if late else [])
+
+
 def test_restating_totals_equal_batch_totals(spark, tmp_path):
     src, out, ck = str(tmp_path / "src"), str(tmp_path / "totals"), str(tmp_path / "ck")
     land(src, "1", [msg(1, T0, "a", "1.00"), msg(2, T0, "b", "2.00")])
