@@ -72,17 +72,25 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def signatures(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One row of PARTS * HASHES registers for each set."""
+    """One row of PARTS * HASHES registers for each set.
+
+    The top bits of a hash choose a shingle's part, so each hash splits the set
+    anew.  With one split for all, a few differing shingles would spoil the same
+    bands of every hash.
+    """
     rows = len(bounds) - 1
     registers = np.full((rows, HASHES, PARTS), _EMPTY)
     if not len(keys):
         return registers.reshape(rows, -1)
-    row = np.repeat(np.arange(rows), np.diff(bounds))
-    cell = row * PARTS + (keys >> np.uint64(60)).astype(np.int64)  # sorted, as the keys of a set are
-    starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
-    at = cell[starts]
+    first = np.repeat(np.arange(rows) * PARTS, np.diff(bounds))
+    spans = list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
     for k, multiplier in enumerate(_MULTIPLIERS):
-        least = np.minimum.reduceat(keys * multiplier, starts)
+        hashes = keys * multiplier
+        for a, b in spans:
+            hashes[a:b].sort()
+        cell = first + (hashes >> np.uint64(60)).astype(np.int64)
+        starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+        at, least = cell[starts], hashes[starts] << np.uint64(4)
         bits = (least | np.uint64(1)).astype(np.float64).view(np.int64)
         zeros = 63 + 1023 - (bits >> 52)
         registers[at // PARTS, k, at % PARTS] = (np.maximum(zeros, 0) << MANTISSA_BITS) | (

@@ -189,6 +189,18 @@ def test_near_duplicates(spark, monkeypatch, block):
         (len(sets[i]), root[i], root[i] == i) for i in range(len(texts))]
 
 
+@pytest.mark.parametrize("union", [16, 28, 40])
+def test_short_texts_of_least_similarity_share_a_band(union):
+    n, apart = 20_000, union // 4
+    keys = np.random.default_rng(union).integers(0, 1 << 64, (n, union), dtype=np.uint64)
+    bands = []
+    for own in (keys[:, apart // 2:], keys[:, :union - apart + apart // 2]):
+        own = np.sort(own, axis=1)
+        bands.append(near_duplicates._band_keys(near_duplicates.signatures(own.ravel(), np.arange(n + 1) * own.shape[1])))
+    (a, filled), (b, _) = bands
+    assert ((a == b) & filled).any(axis=1).all()
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(200, 200)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
