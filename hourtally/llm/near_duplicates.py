@@ -7,9 +7,9 @@
 3.  Classes that agree on a whole band of registers are candidates.  Each is
     tied to the first of its bucket, never to all, and the connected
     components of these ties are families: every candidate pair lies within one.
-4.  Inside a family, the Jaccard similarity estimated from the registers and
-    corrected for chance collisions picks pairs to compare on their full sets.
-    A document that joins a group is only compared with those still outside.
+4.  Inside a family, pairs are compared on their full sets unless their sizes
+    or their rarest shingles rule a link out.  A document that joins a group is
+    only compared with those still outside.
 
 Families larger than a task should hold are split into blocks and every pair
 of blocks is searched, so no family is truncated.
@@ -32,23 +32,12 @@ SIMILARITY_PERCENT = 75
 PARTS, HASHES, BAND = 16, 15, 5
 BANDS = PARTS * HASHES // BAND
 MANTISSA_BITS = 10
-# Pairs estimated below this are not compared: four standard deviations under 0.75.
-LEAST_ESTIMATE = 0.62
 # Shingles of one family that a task holds at once.
 BLOCK_SHINGLES = 6_000_000
 _EMPTY = np.uint16(0xFFFF)
 _MULTIPLIERS = np.random.default_rng(3).integers(1, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _chance_match() -> float:
-    """Chance that two unrelated minima share leading zeros and mantissa."""
-    edges = np.outer(2.0 ** np.arange(-30, 7), 1 + np.arange(1 << MANTISSA_BITS) / (1 << MANTISSA_BITS)).ravel()
-    return float((np.diff(np.exp(-edges)) ** 2).sum())
-
-
-CHANCE = _chance_match()
-
-
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text of a slice, end to end, and their bounds."""
     rows = len(offsets) - 1
@@ -129,32 +118,46 @@ def _sketches(docs: DataFrame) -> DataFrame:
 def _link(keys: list[np.ndarray]) -> np.ndarray:
     """For sets of one family, the position of the first set that each is linked with, directly or not."""
     size = np.array([len(k) for k in keys])
-    bounds = np.concatenate([[0], np.cumsum(size)])
-    registers = signatures(np.concatenate(keys), bounds)
-    group, outside = np.full(len(keys), -1), np.arange(len(keys))
+    _, codes, times = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    rank = np.empty(len(times), np.int64)
+    rank[np.argsort(times, kind="stable")] = np.arange(len(times))
+    sets = np.split(rank[codes], np.cumsum(size)[:-1])
+    for own in sets:
+        own.sort()
+    # Linked sets have a shingle in common among these, the rarest of each: the others are too few for a link.
+    n_rare = size - -(-SIMILARITY_PERCENT * size // 100) + 1
+    group, marked = np.full(len(keys), -1), np.zeros(len(times), bool)
+    # They lie end to end by size of set, so those of all sets of a fitting size are one slice.
+    rest = np.argsort(size, kind="stable")
+    rare, ends = np.concatenate([sets[i][:n_rare[i]] for i in rest]), np.cumsum(n_rare[rest])
     for seed in range(len(keys)):
         if group[seed] >= 0:
             continue
         group[seed], joined = seed, [seed]
-        outside = outside[outside != seed]
-        while joined and len(outside):
+        while joined:
+            outside = group[rest] < 0
+            if 2 * np.count_nonzero(outside) < len(rest):
+                rare, rest = rare[np.repeat(outside, n_rare[rest])], rest[outside]
+                ends = np.cumsum(n_rare[rest])
+            if not len(rest):
+                break
             one = joined.pop()
-            fits = 100 * np.minimum(size[outside], size[one]) >= SIMILARITY_PERCENT * np.maximum(size[outside], size[one])
-            near = outside[fits]
-            used = (registers[near] != _EMPTY) | (registers[one] != _EMPTY)
-            match = ((registers[near] == registers[one]) & used).sum(axis=1) / np.maximum(used.sum(axis=1), 1)
-            # Few registers are filled for a small set, and say little; such sets are cheap to compare.
-            near = near[((match - CHANCE) / (1 - CHANCE) >= LEAST_ESTIMATE) | (size[near] < 4 * PARTS)]
-            if not len(near):
+            a = np.searchsorted(100 * size[rest], SIMILARITY_PERCENT * size[one])
+            b = np.searchsorted(SIMILARITY_PERCENT * size[rest], 100 * size[one], side="right")
+            if a == b:
                 continue
-            other = np.concatenate([keys[i] for i in near])
-            at = np.minimum(np.searchsorted(keys[one], other), size[one] - 1)
-            starts = np.concatenate([[0], np.cumsum(size[near])[:-1]])
-            shared = np.add.reduceat((keys[one][at] == other).astype(np.int64), starts)
-            new = near[100 * shared >= SIMILARITY_PERCENT * (size[near] + size[one] - shared)]
-            group[new] = seed
-            joined.extend(new.tolist())
-            outside = outside[group[outside] < 0]
+            starts = ends[a:b] - n_rare[rest[a:b]]
+            marked[sets[one][:n_rare[one]]] = True
+            near = rest[a:b][np.logical_or.reduceat(marked[rare[starts[0]:ends[b - 1]]], starts - starts[0])]
+            near = near[group[near] < 0]
+            if len(near):
+                marked[sets[one]] = True
+                shared = np.add.reduceat(marked[np.concatenate([sets[i] for i in near])],
+                                         np.cumsum(size[near]) - size[near], dtype=np.int64)
+                new = near[100 * shared >= SIMILARITY_PERCENT * (size[near] + size[one] - shared)]
+                group[new] = seed
+                joined.extend(new.tolist())
+            marked[sets[one]] = False
     return group
 
 

@@ -201,6 +201,17 @@ def test_short_texts_of_least_similarity_share_a_band(union):
     assert ((a == b) & filled).any(axis=1).all()
 
 
+def test_links_depend_on_full_sets_alone():
+    """A pair of similarity 0.75 that differs in the very shingles that fill most registers."""
+    keys = np.sort(np.random.default_rng(4).integers(0, 1 << 64, 256, dtype=np.uint64))
+    whole = near_duplicates.signatures(keys, np.array([0, 256]))
+    order = np.argsort((near_duplicates.signatures(keys, np.arange(257)) == whole).sum(axis=1))
+    pair = [np.sort(keys[np.append(order[:192], own)]) for own in (order[192:224], order[224:])]
+    other = np.sort(keys[np.append(order[:191], order[192:224])])
+    assert near_duplicates._link(pair).tolist() == [0, 0]
+    assert near_duplicates._link([pair[1], other]).tolist() == [0, 1]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(200, 200)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
