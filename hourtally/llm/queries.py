@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourtally.llm import (fingerprints, interpolated_lm, language, licenses, line_runs, near_duplicates, packing,
-                           piece_encoding, quality, token_store)
+from hourtally.llm import (filter_audit, fingerprints, interpolated_lm, language, licenses, line_runs, near_duplicates,
+                           packing, piece_encoding, quality, simhash, token_store)
 from hourtally.llm.tables import fold, share_package
 from hourtally.session import new_run_folder
 
@@ -77,3 +77,15 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint_stability(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint, and how far an edit or another document changes it."""
     return fingerprints.edit_sensitivity(documents(spark, root))
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash of each document and the group of documents that differ from it in few bits."""
+    found = simhash.grouped(documents(spark, root))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order of the filters."""
+    share_package(spark)
+    return filter_audit.audited(spark, f"{root}/documents.parquet", spark.read.parquet(f"{root}/labels.parquet"))
