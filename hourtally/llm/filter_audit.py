@@ -11,6 +11,10 @@ to tell what any order of the filters would remove, and where.
 State is kept for slots of texts, not for single ones, so that Python is called
 once for thousands of documents.  Copies are counted within a task before they
 are sent, so a text that fills a third of all rows is no burden to its slot.
+
+State takes about 50 bytes for each distinct text and lies where the cluster's
+``spark.sql.streaming.stateStore.providerClass`` puts it: by default in the
+executors' memory, with RocksDB's provider on their disks.
 """
 
 from __future__ import annotations
@@ -167,8 +171,6 @@ def audited(spark: SparkSession, path: str, labels: DataFrame, files_per_trigger
     """
     table = spark.read.parquet(path)
     session = stream_session(spark)
-    session.conf.set("spark.sql.streaming.stateStore.providerClass",
-                     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     slots = max(spark.sparkContext.defaultParallelism, table.count() // TEXTS_PER_SLOT)
     # A stream may start from a single file only if a pattern names it.
     docs = (session.readStream.schema(table.schema)
