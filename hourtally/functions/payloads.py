@@ -5,6 +5,10 @@ A valid payload, trimmed of white space, is one JSON object holding
 and ``spend`` (a JSON number); other fields and the order are free.  The
 payload is parsed once into a VARIANT and the JSON type of each field is
 read from it, so a quoted or fractional timestamp cannot slip through.
+
+Spark's parser stops at the end of the first value and ignores what follows.
+So the text is parsed as the first item of a list whose second item is the
+text's own hash: if that item is read back, the whole text was one value.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def _field_type(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
+    return F.schema_of_variant(F.variant_get(v, f"$[0].{field}", "variant"))
 
 
 def decode_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -31,25 +35,27 @@ def decode_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     that starts with '{' is an object, so the (possibly large) document
     never has its whole schema computed.
     """
+    text = F.col("_text")
+    own_hash = F.xxhash64(text)
     parsed = (df.withColumn("_text", trim_ws(F.col(payload)))
-              .withColumn("_v", F.try_parse_json(F.col("_text"))))
+              .withColumn("_v", F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), own_hash.cast("string"), F.lit("]")))))
     v = F.col("_v")
     typed = parsed.select(
         "*",
         _field_type(v, "timestamp").alias("_ts_t"),
         _field_type(v, "user_id").alias("_user_t"),
         _field_type(v, "spend").alias("_spend_t"),
-        F.to_json(F.variant_get(v, "$.spend", "variant")).try_cast("decimal(18,2)").alias("_spend"),
-        F.try_variant_get(v, "$.timestamp", "bigint").alias("_ts"),
-        F.try_variant_get(v, "$.user_id", "string").alias("_user"))
-    text = F.col("_text")
+        F.to_json(F.variant_get(v, "$[0].spend", "variant")).try_cast("decimal(18,2)").alias("_spend"),
+        F.try_variant_get(v, "$[0].timestamp", "bigint").alias("_ts"),
+        F.try_variant_get(v, "$[0].user_id", "string").alias("_user"),
+        F.coalesce(F.try_variant_get(v, "$[1]", "bigint") == own_hash, F.lit(False)).alias("_whole"))
     ts_t, user_t, spend_t = F.col("_ts_t"), F.col("_user_t"), F.col("_spend_t")
     reason = (
         F.when(F.col(payload).isNull(), "null payload")
         .when(text == "", "empty payload")
         .when(v.isNull(), "not json")
         .when(~text.startswith("{"), "not an object")
-        .when(~text.endswith("}"), "text after object")
+        .when(~F.col("_whole"), "text after object")
         .when(ts_t.isNull() | (ts_t == "VOID"), "missing timestamp")
         .when(~ts_t.rlike(_INTEGER_TYPES), "timestamp not an integer")
         .when(user_t.isNull() | (user_t == "VOID"), "missing user_id")
@@ -62,7 +68,7 @@ def decode_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     out = decided.withColumn("_d", F.struct(
         F.col("_reason").alias("reason"), F.when(ok, F.col("_user")).alias("user_id"),
         F.when(ok, F.col("_ts")).alias("ts_s"), F.when(ok, F.col("_spend")).alias("spend")))
-    return out.drop("_text", "_v", "_ts_t", "_user_t", "_spend_t", "_spend", "_ts", "_user", "_reason")
+    return out.drop("_text", "_v", "_ts_t", "_user_t", "_spend_t", "_spend", "_ts", "_user", "_whole", "_reason")
 
 
 def encode_payload(ts_s: Column, user_id: Column, spend: Column) -> Column:

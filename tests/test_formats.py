@@ -39,6 +39,10 @@ def test_json_decoding_by_name(spark):
         '{"timestamp": 1, "user_id": "u1", "spend": 1e30}',
         'not json', '', None, '[1, 2]', '{"timestamp": 1, "user_id": "u1", "spend": 1} x',
         '{"timestamp": 17048',
+        '{"timestamp": 1, "user_id": "u1", "spend": 1} {"timestamp": 1, "user_id": "u1", "spend": 1}',
+        '{"timestamp": 1, "user_id": "u1", "spend": 1},{"timestamp": 1, "user_id": "u1", "spend": 1}',
+        '{"timestamp": 1, "user_id": "u1", "spend": 1}}', '{"timestamp": 1, "user_id": "u1", "spend": 1} garbage}',
+        '{"timestamp": 1, "user_id": "u1", "spend": 1}]', '{"timestamp": 1, "user_id": "u1", "spend": 1},1]',
     ]
     msgs = _messages(spark, payloads)
     valid = {r.message_id: (r.user_id, r.ts_s, r.spend) for r in messages.decode_messages(msgs).collect()}
