@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourtally.functions.timecols import HOUR
-from hourtally.operators import audits, lookup, percentiles, profiles, ranges, reports, requests, rollup, synth
+from hourtally.operators import (audits, lookup, percentiles, profiles, queues, ranges, reports, requests, rollup,
+                                 served, synth)
 from hourtally.operators.windows import rows_in_windows, scheduled
 from hourtally.plans import batch
 from hourtally.schema import TOTAL, TRANSACTIONS
 from hourtally.session import new_run_folder
-from hourtally.sources import kvstore, messages, staging, store
+from hourtally.sources import bulkload, kvstore, messages, staging, store
 from hourtally.streaming import aggregates, feeds
 from hourtally.tables import read_table
 
@@ -146,6 +147,27 @@ def rollup_vs_raw_range_gap(spark: SparkSession, root: str) -> DataFrame:
     return requests.rollup_vs_raw(_requests(spark, root, "sum"), _tx(spark, root))
 
 
+def answers_as_served(spark: SparkSession, root: str) -> DataFrame:
+    """Every 'hour' and 'sum' request answered from the hourly sums stored when it arrived, and from those of all runs."""
+    path = os.path.join(new_run_folder(spark, "dated-hours"), "hour")
+    sums = served.dated_hourly_sums(_tx(spark, root), read_table(spark, root, "batch_runs"))
+    store.write_day_partitioned(sums.withColumnRenamed("hour_s", "ts_s"), path, cluster=True)
+    stored = spark.read.schema("user_id string, ts_s long, visible_ts timestamp, spend decimal(28,2), hours int, day date").parquet(path)
+    asked = read_table(spark, root, "range_requests").where(F.col("kind").isin("hour", "sum"))
+    return served.answers_as_served(requests.resolve_time_ranges(asked),
+                                    stored.drop("day").withColumnRenamed("ts_s", "hour_s"))
+
+
+def answer_percentile_requests(spark: SparkSession, root: str, ps: tuple[float, ...] = percentiles.DEFAULT_PS) -> DataFrame:
+    """Spend percentiles for the user and range of every request, from sketches stored per user and hour."""
+    path = os.path.join(new_run_folder(spark, "hourly-sketches"), "sketches")
+    sketches = percentiles.hourly_sketches(_tx(spark, root))
+    store.write_day_partitioned(sketches.withColumnRenamed("hour_s", "ts_s"), path, cluster=True)
+    stored = spark.read.schema("user_id string, ts_s long, sketch binary, day date").parquet(path)
+    return percentiles.range_percentiles(requests.resolve_time_ranges(read_table(spark, root, "range_requests")),
+                                         stored.drop("day").withColumnRenamed("ts_s", "hour_s"), ps)
+
+
 def chart_series(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     """Chart rows of every 'hour' request."""
     return reports.chart_series(answer_hour_requests(spark, root), tz)
@@ -254,6 +276,11 @@ def late_hour_corrections(spark: SparkSession, root: str) -> DataFrame:
     return audits.late_hour_corrections(_tx(spark, root), read_table(spark, root, "batch_runs"))
 
 
+def unusual_spend_hours(spark: SparkSession, root: str, factor: float = 5) -> DataFrame:
+    """Hours in which a user spent more than ``factor`` times the mean of the active hours of the week before."""
+    return audits.unusual_hours(rollup.hourly_spend(_tx(spark, root)), factor)
+
+
 # -------------------------------------------------------------- profiles
 
 def user_profiles_flatten(spark: SparkSession, root: str) -> DataFrame:
@@ -333,6 +360,17 @@ def incremental_batch_runs(spark: SparkSession, root: str) -> DataFrame:
     return batch.replay_runs(purchases, read_table(spark, root, "batch_runs"), folder)
 
 
+def queue_overflow_report(spark: SparkSession, root: str, limit: int = 20) -> DataFrame:
+    """What queues of ``limit`` messages drop between the scheduled runs, per topic and run."""
+    decoded = messages.with_decoded(_messages(spark, root)).select("topic", "publish_ts", "message_id", F.col("_d.spend").alias("spend"))
+    return queues.overflow(decoded, scheduled(read_table(spark, root, "batch_runs")), limit)
+
+
+def recover_from_replay(spark: SparkSession, root: str) -> DataFrame:
+    """All live purchases of the feeds, and those that only a replay delivered."""
+    return queues.with_replayed(messages.decode_messages(_messages(spark, root)))
+
+
 # ------------------------------------------------------------ CSV staging
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -400,6 +438,13 @@ def kv_export(spark: SparkSession, root: str, as_of_s: int = AS_OF_S) -> DataFra
     return kvstore.export_datasets(rows, hourly, rollup.user_totals(hourly, as_of_s))
 
 
+def bulk_load_files(spark: SparkSession, root: str, as_of_s: int = AS_OF_S, files: int = 16) -> DataFrame:
+    """The cells of :func:`kv_export` written as key-ordered files of even size, read back."""
+    path = new_run_folder(spark, "bulk-load")
+    bulkload.write_load_files(kv_export(spark, root, as_of_s), path, files)
+    return bulkload.read_load_files(spark, path)
+
+
 def kv_import(spark: SparkSession, root: str) -> DataFrame:
     """A store dump as typed rows, one per cell version."""
     return kvstore.import_cells(read_table(spark, root, "kv_cells"))

@@ -7,10 +7,10 @@ gets partial aggregation for free.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourtally.functions.timecols import HOUR, bucket_start
+from hourtally.functions.timecols import DAY, HOUR, bucket_start
 from hourtally.operators.windows import rows_in_windows, scheduled
 from hourtally.schema import TOTAL
 from hourtally.session import broadcast_if_small
@@ -71,3 +71,18 @@ def late_hour_corrections(tx: DataFrame, batch_runs: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum(F.when(on_time, F.col("spend"))), _zero()).cast(TOTAL).alias("on_time"),
                  F.sum("spend").cast(TOTAL).alias("final"))
             .where(F.col("on_time") != F.col("final")))
+
+
+def unusual_hours(hourly: DataFrame, factor: float = 5, days: int = 7) -> DataFrame:
+    """Hourly sums of more than ``factor`` times the mean of the user's hours in the ``days`` before.
+
+    Returns them with ``active_hours`` (the earlier hours with purchases) and
+    ``usual`` (their mean).  Users without earlier hours, or with a mean of zero
+    or less, have no usual spend.  The comparison is exact.  A user has one row
+    an hour at most, so a window over all of them stays small.
+    """
+    earlier = Window.partitionBy("user_id").orderBy("hour_s").rangeBetween(-days * DAY, -1)
+    seen = hourly.withColumn("active_hours", F.count("*").over(earlier)).withColumn("_sum", F.sum("spend").over(earlier))
+    return (seen.where((F.col("_sum") > 0) & (F.col("spend") * F.col("active_hours") > F.col("_sum") * F.lit(factor)))
+            .select("user_id", "hour_s", "spend", "active_hours",
+                    (F.col("_sum").cast("double") / F.col("active_hours")).alias("usual")))

@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourtally.functions.timecols import HOUR, floor_div, hour_start
+from hourtally.operators.ranges import (in_pyramid, materialize, pyramid_levels, requested_rows, time_extent,
+                                        valid_requests, whole_hour_blocks)
 from hourtally.operators.windows import rows_in_windows, scheduled
 
 DEFAULT_PS = (0.5, 0.9, 0.99)
@@ -20,6 +23,8 @@ DEFAULT_PS = (0.5, 0.9, 0.99)
 # 0.15%, well inside a 1% bound; groups with fewer values than the sketch
 # holds are kept exactly.
 KLL_K = 2000
+# For the many small sketches of single hours: a rank error of about 0.4%.
+HOURLY_K = 800
 
 
 def _explode_ps(df: DataFrame, ps, values_col: str) -> DataFrame:
@@ -73,3 +78,35 @@ def batch_weighted_median(tx: DataFrame, batch_runs: DataFrame) -> DataFrame:
                  .agg(F.count("*").alias("c"), F.percentile(F.col("spend").cast("double"), F.lit(0.5)).alias("m")))
     return (per_batch.groupBy("user_id")
             .agg((F.sum(F.col("c") * F.col("m")) / F.sum("c")).alias("estimate")))
+
+
+def hourly_sketches(tx: DataFrame, k: int = HOURLY_K) -> DataFrame:
+    """(hour_s, user_id, sketch): a KLL sketch of each user's non-null spends per hour."""
+    timed = tx.where(F.col("ts_s").isNotNull()).withColumn("hour_s", hour_start(F.col("ts_s")))
+    return spend_sketches(timed, keys=("hour_s",), k=k)
+
+
+def range_percentiles(requests: DataFrame, sketches: DataFrame, ps=DEFAULT_PS, k: int = HOURLY_K) -> DataFrame:
+    """(request_id, p, purchases, value) for each request whose user spent something in its range.
+
+    ``sketches`` are as :func:`hourly_sketches` returns them; hours count that
+    start in [from_s, to_s).  They are merged in levels first, so a request
+    merges few, however long its range.  ``purchases`` is exact; a merged sketch
+    keeps the rank error of a single one.
+    """
+    asked = materialize(valid_requests(requests).select("request_id", "user_id", "from_s", "to_s"), "requests")
+    rows = materialize(requested_rows(sketches, asked, "hour_s"), "requested-sketches")
+    extent = time_extent(rows, "hour_s")
+    merged = F.kll_merge_agg_double("sketch", F.lit(k)).alias("sketch")
+    if extent is None:
+        return asked.sparkSession.createDataFrame([], "request_id long, p double, purchases long, value double")
+    base, last = (s // HOUR for s in extent)
+    levels = in_pyramid(rows, floor_div(F.col("hour_s"), HOUR), base, pyramid_levels(base, last)).select(
+        "user_id", "lvl", "blk", "sketch")
+    pyramid = levels.where("lvl = 0").unionByName(levels.where("lvl > 0").groupBy("user_id", "lvl", "blk").agg(merged))
+    found = (pyramid.join(whole_hour_blocks(asked, base, last), ["user_id", "lvl", "blk"])
+             .groupBy("request_id").agg(merged))
+    array = F.array(*[F.lit(float(p)) for p in ps])
+    return found.select("request_id", F.kll_sketch_get_n_double("sketch").alias("purchases"), F.explode(F.arrays_zip(
+        array.alias("p"), F.kll_sketch_get_quantile_double("sketch", array).alias("value"))).alias("pv")).select(
+        "request_id", "pv.p", "purchases", "pv.value")

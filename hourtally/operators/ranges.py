@@ -6,25 +6,24 @@ heavy user with every row of that user, so two equi-join schemes are used
 instead.
 
 Listing (rows in range): occupied time buckets form a small hierarchy --
-hour, day, 32 days.  A request starts from the few top-level
-blocks of its (clamped) range and descends, joining on (user, block), only
-into occupied child blocks that overlap the range.  Work follows the hours
+hour, day, 32 days.  A request starts from the occupied top-level
+blocks that overlap its range and descends, joining on (user, block), only
+into occupied child blocks that overlap it too.  Work follows the hours
 the user really has, so a request spanning decades over sparse data stays
 cheap.  The request side of every join is written out, so the planner
 knows its real size and broadcasts it when small: the large side (the
 occupied-hours index, the rows) is then probed in place, not shuffled.
 
-Summing: hourly sums are stacked into a dyadic pyramid (level k holds sums
-over aligned runs of 2**k hours).  The whole hours of a range split into at
-most two blocks per level, so a request joins O(log span) pre-aggregated
-rows; the partial hours at either end are summed from the rows of just
-those two hours.  Every join is keyed on (user, ...) plus a bucket, and the
+Summing: hourly sums are stacked into a pyramid whose level k holds sums over
+aligned runs of 16**k hours.  The whole hours of a range split into at most 30
+blocks per level, so a request joins O(log span) pre-aggregated rows; the
+partial hours at either end are summed from the rows of just those two hours.  Every join is keyed on (user, ...) plus a bucket, and the
 table side of each key is pre-aggregated or bounded by the bucket width.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourtally.functions.timecols import HOUR, bucket_start, floor_div
@@ -32,8 +31,8 @@ from hourtally.schema import TOTAL
 from hourtally.session import new_run_folder
 
 # Bucket widths of the listing hierarchy, each a multiple of the previous.
-# Requests start at the widest level: a range clamped to the data's extent
-# spans at most (extent / 32 days) blocks there.
+# Requests start at the widest level, from a user's occupied blocks: one for each
+# 32 days with a row at most, however far a stray time lies from the others.
 LEVEL_WIDTHS = (HOUR, 24 * HOUR, 32 * 24 * HOUR)
 
 
@@ -104,26 +103,20 @@ def candidate_hours(requests: DataFrame, table: DataFrame, time_col: str = "ts_s
     hours = materialize(
         requested_rows(table, requests, time_col)
         .select("user_id", bucket_start(F.col(time_col), HOUR).alias("_h")).distinct(), "occupied-hours")
-    extent = time_extent(hours, "_h")
     req_cols = ["request_id", "user_id", "from_s", "to_s"]
-    if extent is None:
-        return valid_requests(requests).select(*req_cols, F.lit(None).cast("long").alias("hour_s")).limit(0)
     top = LEVEL_WIDTHS[-1]
-    cur = (_clamped(requests, extent[0], extent[1] + HOUR - 1)
-           .select(*req_cols, "_from", "_to",
-                   F.explode(F.sequence(bucket_start(F.col("_from"), top),
-                                        bucket_start(F.col("_to") - 1, top),
-                                        F.lit(top).cast("long"))).alias("_blk")))
+    occupied = hours.groupBy("user_id").agg(F.collect_set(bucket_start(F.col("_h"), top)).alias("_tops"))
+    cur = (valid_requests(requests).join(occupied, "user_id")
+           .select(*req_cols, F.explode(F.filter(
+               "_tops", lambda b: (b < F.col("to_s")) & (b + top > F.col("from_s")))).alias("_blk")))
     for i in range(len(LEVEL_WIDTHS) - 1, 0, -1):
         parent, child = LEVEL_WIDTHS[i], LEVEL_WIDTHS[i - 1]
-        # The first level comes straight from the (written) requests, whose size the
-        # planner knows; later levels are join outputs, written to expose their size.
-        probe = cur if parent == LEVEL_WIDTHS[-1] else materialize(cur, "range-candidates")
+        probe = materialize(cur, "range-candidates")  # a join's output, written to expose its size
         children = (hours.select("user_id", bucket_start(F.col("_h"), parent).alias("_blk"),
                                  bucket_start(F.col("_h"), child).alias("_child"))
                     .join(probe, ["user_id", "_blk"])
-                    .where((F.col("_child") < F.col("_to")) & (F.col("_child") + child > F.col("_from")))
-                    .select(*req_cols, "_from", "_to", F.col("_child").alias("_blk")))
+                    .where((F.col("_child") < F.col("to_s")) & (F.col("_child") + child > F.col("from_s")))
+                    .select(*req_cols, F.col("_child").alias("_blk")))
         # Several hours share a child block; the hour level is already distinct.
         cur = children.distinct() if child != HOUR else children
     return cur.select(*req_cols, F.col("_blk").alias("hour_s"))
@@ -174,6 +167,30 @@ def _pyramid_blocks_sql(levels: int, bits: int = PYRAMID_FAN_BITS) -> str:
     return f"explode(flatten(transform(sequence(0, {levels}), k -> {level}))) AS b"
 
 
+def pyramid_levels(first_hour: int, last_hour: int) -> int:
+    """How many levels above the hours a pyramid over these hour numbers needs."""
+    return -(-(last_hour - first_hour + 1).bit_length() // PYRAMID_FAN_BITS)
+
+
+def in_pyramid(hourly: DataFrame, hour: Column, base: int, levels: int) -> DataFrame:
+    """Each row of ``hourly`` once per level, with ``lvl`` and the block ``blk`` that holds its ``hour`` (a number)."""
+    return (hourly.withColumn("_h", hour - base).withColumn("lvl", F.explode(F.sequence(F.lit(0), F.lit(levels))))
+            .withColumn("blk", F.expr(f"shiftright(_h, {PYRAMID_FAN_BITS} * lvl)")).drop("_h"))
+
+
+def whole_hour_blocks(requests: DataFrame, base: int, last: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(request_id, user_id, ``keep``..., lvl, blk): the blocks that tile the hours starting in [from_s, to_s)."""
+    number = lambda c: floor_div(F.col(c) + (HOUR - 1), HOUR) - base
+    req = _clamped(requests, base * HOUR, (last + 1) * HOUR - 1).withColumn("_lo", number("_from")).withColumn("_hi", number("_to"))
+    return _tiled(req, pyramid_levels(base, last), keep)
+
+
+def _tiled(req: DataFrame, levels: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    return materialize(req.select("request_id", "user_id", *keep, F.expr(_pyramid_blocks_sql(levels)))
+                       .select("request_id", "user_id", *keep, F.col("b.lvl").alias("lvl"), F.col("b.blk").alias("blk")),
+                       "range-blocks")
+
+
 def range_totals(requests: DataFrame, table: DataFrame, time_col: str = "ts_s",
                  value_col: str = "spend", with_bucket_start: bool = False, whole_buckets: bool = False) -> DataFrame:
     """(request_id, total): exact sum of ``value_col`` over the user's rows with
@@ -197,12 +214,8 @@ def range_totals(requests: DataFrame, table: DataFrame, time_col: str = "ts_s",
             empty = empty.withColumn("bucket_total", F.lit(None).cast(TOTAL))
         return empty.limit(0)
     base, last = hour_extent
-    span = last - base + 1
-    levels = -(-span.bit_length() // PYRAMID_FAN_BITS)
-
-    pyramid = (hourly.select("user_id", (F.col("_hour") - base).alias("_h"), "_s",
-                             F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("lvl"))
-               .select("user_id", "lvl", F.expr(f"shiftright(_h, {PYRAMID_FAN_BITS} * lvl)").alias("blk"), "_s")
+    levels = pyramid_levels(base, last)
+    pyramid = (in_pyramid(hourly, F.col("_hour"), base, levels)
                .groupBy("user_id", "lvl", "blk").agg(F.sum("_s").alias("_s")))
 
     # Clamp to whole hours: no row lies outside them, and a bucket-start total
@@ -210,9 +223,7 @@ def range_totals(requests: DataFrame, table: DataFrame, time_col: str = "ts_s",
     req = (_clamped(requests, base * HOUR, (last + 1) * HOUR - 1)
            .withColumn("_lo", floor_div(F.col("_from") + (HOUR - 1), HOUR) - base)
            .withColumn("_hi", floor_div(F.col("_to") + (HOUR - 1 if whole_buckets else 0), HOUR) - base))
-    blocks = materialize(req.select("request_id", "user_id", F.expr(_pyramid_blocks_sql(levels)))
-                         .select("request_id", "user_id", F.col("b.lvl").alias("lvl"), F.col("b.blk").alias("blk")),
-                         "range-blocks")
+    blocks = _tiled(req, levels)
     whole_hours = pyramid.join(blocks, ["user_id", "lvl", "blk"]).select(
         "request_id", "_s", F.col("_s").alias("_bs"))
 

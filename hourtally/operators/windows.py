@@ -9,7 +9,7 @@ is broadcast after a row count proves it small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourtally.functions.timecols import DAY, floor_div
@@ -44,3 +44,24 @@ def rows_in_windows(rows: DataFrame, windows: DataFrame, closed: str = "left",
 def scheduled(batch_runs: DataFrame) -> DataFrame:
     """The scheduled runs of the batch log."""
     return batch_runs.where(F.col("kind") == "scheduled")
+
+
+def next_run(rows: DataFrame, time_col: str, runs: DataFrame) -> DataFrame:
+    """``rows`` with the ``batch_id`` of the run that starts next, at the row's time or after it; null after the last.
+
+    Of runs that start at the same moment the smallest batch_id counts.  Each
+    run is listed under the days since the run before it, so rows meet only the
+    few runs of their day.
+    """
+    in_order = Window.orderBy("started_ts")  # over the run log, which has a row for each run
+    spans = (runs.groupBy("started_ts").agg(F.min("batch_id").alias("batch_id"))
+             .withColumn("_since", F.lag("started_ts").over(in_order)))
+    day = lambda c: F.unix_date(F.to_date(c))
+    days = F.sequence(day(F.coalesce("_since", "started_ts")), day(F.col("started_ts")))
+    listed = spans.select("batch_id", "_since", F.col("started_ts").alias("_until"), F.explode(days).alias("_day"))
+    first_day = runs.agg(F.min(day(F.col("started_ts")))).first()[0]
+    # Rows before the first run's day wait for that run.
+    keyed = rows.withColumn("_own_day", F.greatest(day(F.col(time_col)), F.lit(first_day)))
+    meets = ((F.col("_own_day") == F.col("_day")) & (F.col(time_col) <= F.col("_until"))
+             & (F.col("_since").isNull() | (F.col(time_col) > F.col("_since"))))
+    return keyed.join(broadcast_if_small(listed), meets, "left").drop("_own_day", "_day", "_since", "_until")
