@@ -24,7 +24,7 @@ from hourtally.plans import batch
 from hourtally.schema import TOTAL, TRANSACTIONS
 from hourtally.session import new_run_folder
 from hourtally.sources import bulkload, kvstore, messages, staging, store
-from hourtally.streaming import aggregates, feeds
+from hourtally.streaming import aggregates, feeds, staged_files
 from hourtally.tables import read_table
 
 # A batch window used by the window and single-user reports: 2025-06-05
@@ -354,9 +354,8 @@ def ingest_message_batch(spark: SparkSession, root: str, batch_id: int = 1,
 def incremental_batch_runs(spark: SparkSession, root: str) -> DataFrame:
     """The run log replayed over the main feed; each purchase counts once."""
     folder = new_run_folder(spark, "replay")
-    purchases_path, _ = batch.decode_to_tables(
-        _messages(spark, root).where(F.col("topic") == messages.MAIN_TOPIC), folder)
-    purchases = spark.read.parquet(purchases_path)
+    decoded = batch.decoded_table(_messages(spark, root).where(F.col("topic") == messages.MAIN_TOPIC), folder)
+    purchases = decoded.where("valid").select("user_id", "ts_s", "spend")
     return batch.replay_runs(purchases, read_table(spark, root, "batch_runs"), folder)
 
 
@@ -559,22 +558,32 @@ def stream_spend_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return percentiles.sketch_percentiles(percentiles.merge_sketches(stored))
 
 
-def stream_late_drop_audit(spark: SparkSession, root: str, delay: str = "1 hour",
-                           files_per_trigger: int = 16) -> DataFrame:
+def stream_late_drop_audit(spark: SparkSession, root: str, delay: str = "1 hour", triggers: int = 6) -> DataFrame:
     """Main-feed messages that the hourly stream dropped as late, per user and hour.
 
-    Runs the stream, a few files of the feed at a time, and compares the hours
-    that it closed with all messages of the feed.
+    The feed arrives again in order of publish time, in ``triggers`` parts of
+    equal length, whatever files hold it.  The hours that the stream closed are
+    then compared with all messages of the feed.
     """
     folder = new_run_folder(spark, "stream-late")
-    feed = feeds.message_table_stream(feeds.stream_session(spark), root, [messages.MAIN_TOPIC], files_per_trigger)
-    path = os.path.join(folder, "hourly")
-    q = aggregates.start_append(aggregates.hourly_with_delay(aggregates.decoded_stream(feed), delay), path,
-                                os.path.join(folder, "checkpoint"))
-    q.awaitTermination()
+    path, checkpoint = os.path.join(folder, "hourly"), os.path.join(folder, "checkpoint")
+    session = feeds.stream_session(spark)
+    feed = _messages(spark, root).where(F.col("topic") == messages.MAIN_TOPIC)
+    query = None
+    for landing in feeds.arrivals(feed, os.path.join(folder, "landing"), triggers):
+        stream = aggregates.decoded_stream(feeds.message_stream(session, landing, glob=None))
+        query = aggregates.start_append(aggregates.hourly_with_delay(stream, delay), path, checkpoint)
+        query.awaitTermination()
     emitted = spark.read.schema("user_id string, hour_s bigint, spend decimal(28,2), messages bigint").parquet(path)
-    purchases = messages.decode_messages(_messages(spark, root).where(F.col("topic") == messages.MAIN_TOPIC))
-    return aggregates.late_drops(emitted, purchases, aggregates.final_before(q))
+    return aggregates.late_drops(emitted, messages.decode_messages(feed), aggregates.final_before(query))
+
+
+def stream_staged_csv_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every staging file landed as a file of its own and ingested as a stream, a few files at a time."""
+    folder = new_run_folder(spark, "landed-csv")
+    landing = os.path.join(folder, "landing")
+    staged_files.land(_lines(spark, root), landing)
+    return staged_files.ingest_landed(spark, landing, os.path.join(folder, "ingest"), max_files_per_trigger=25)
 
 
 def reference_sql(name: str) -> str:

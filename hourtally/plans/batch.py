@@ -11,40 +11,36 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from hourtally.functions.timecols import HOUR
+from hourtally.operators.ranges import materialize
 from hourtally.operators.rollup import batch_rows, hourly_spend, merge_hourly, usable, user_totals
 from hourtally.operators.windows import rows_in_windows
 from hourtally.sources import store
 from hourtally.sources.messages import with_decoded
 from hourtally.sources.staging import parse_staged
-from hourtally.schema import AMOUNT, TOTAL
+from hourtally.schema import AMOUNT
 from hourtally.session import broadcast_if_small
 
 
-def run_batch(purchases: DataFrame, store_root: str, from_s: int, to_s: int,
-              closed: str = "neither", mode: str = "append") -> None:
+def run_batch(purchases: DataFrame, store_root: str, from_s: int, to_s: int, closed: str = "neither") -> None:
     """One batch: store the window's purchases, hourly sums and user totals.
 
     ``closed='neither'`` drops rows on either bound (the scheduled batch's
-    rule); totals are stamped with ``to_s``.  Empty windows still write
-    empty tables.
+    rule); totals are stamped with ``to_s``.  Running the same window again
+    replaces what it stored.  Empty windows still write empty tables.
     """
-    spark = purchases.sparkSession
+    run = f"{from_s}_{to_s}"
     rows = usable(batch_rows(purchases.select("user_id", "ts_s", "spend"), from_s, to_s, closed))
-    store.write_day_partitioned(rows, store.dataset_path(store_root, "list"), mode)
-    _write_rollups(hourly_spend(rows), store_root, to_s, mode)
-
-
-def _write_rollups(hourly: DataFrame, store_root: str, to_s: int, mode: str) -> None:
-    """Write the batch's hourly table and its per-user totals, summed from the hourly rows."""
-    store.write_day_partitioned(hourly.select("user_id", F.col("hour_s").alias("ts_s"), "spend"),
-                                store.dataset_path(store_root, "hour"), mode, cluster=True)
-    store.write_day_partitioned(user_totals(hourly, to_s), store.dataset_path(store_root, "sum"), mode,
-                                cluster=True)
+    store.replace_run(rows, store.dataset_path(store_root, "list"), run, from_s, to_s)
+    hour_path = store.dataset_path(store_root, "hour")
+    store.replace_run(hourly_spend(rows).withColumnRenamed("hour_s", "ts_s"), hour_path, run, from_s - HOUR, to_s, cluster=True)
+    hourly = store.read_stored(purchases.sparkSession, hour_path, extra=(("run", T.StringType()),)).where(F.col("run") == run)
+    store.replace_run(user_totals(hourly, to_s), store.dataset_path(store_root, "sum"), run, to_s, to_s, cluster=True)
 
 
 def batch_window(batch_runs: DataFrame, batch_id: int) -> tuple[int, int]:
@@ -55,28 +51,21 @@ def batch_window(batch_runs: DataFrame, batch_id: int) -> tuple[int, int]:
     return int(row["from_s"]), int(row["to_s"])
 
 
-def decode_to_tables(messages: DataFrame, folder: str) -> tuple[str, str]:
-    """Decode messages once; write valid purchases and quarantined messages as tables.
+def decoded_table(messages: DataFrame, folder: str) -> DataFrame:
+    """Decode messages once into a table under ``folder`` and read it back.
 
-    Returns the (purchases, quarantine) paths.
+    ``valid`` parts purchases from quarantined messages, which keep their
+    reason; a filter on it reads one of the two alone.
     """
-    spark = messages.sparkSession
-    decoded_path = os.path.join(folder, "decoded")
+    path = os.path.join(folder, "decoded")
     (with_decoded(messages)
      .select("message_id", "topic", "publish_ts", F.col("_d.reason").alias("reason"),
              F.col("_d.user_id").alias("user_id"), F.col("_d.ts_s").alias("ts_s"),
              F.col("_d.spend").alias("spend"), F.col("_d.reason").isNull().alias("valid"))
-     .write.mode("overwrite").partitionBy("valid").parquet(decoded_path))
-    decoded = spark.read.schema(
+     .write.mode("overwrite").partitionBy("valid").parquet(path))
+    return messages.sparkSession.read.schema(
         "message_id bigint, topic string, publish_ts timestamp, reason string, user_id string, "
-        "ts_s bigint, spend decimal(18,2), valid boolean").parquet(decoded_path)
-    purchases_path = os.path.join(folder, "purchases")
-    quarantine_path = os.path.join(folder, "quarantine")
-    (decoded.where(F.col("valid")).select("message_id", "topic", "user_id", "ts_s", "spend")
-     .write.mode("overwrite").parquet(purchases_path))
-    (decoded.where(~F.col("valid")).select("message_id", "topic", "publish_ts", "reason")
-     .write.mode("overwrite").parquet(quarantine_path))
-    return purchases_path, quarantine_path
+        "ts_s bigint, spend decimal(18,2), valid boolean").parquet(path)
 
 
 def ingest_messages(spark: SparkSession, messages: DataFrame, batch_runs: DataFrame, folder: str,
@@ -87,39 +76,26 @@ def ingest_messages(spark: SparkSession, messages: DataFrame, batch_runs: DataFr
     strictly inside the window are stored as purchases, hourly sums and totals.
     """
     from_s, to_s = batch_window(batch_runs, batch_id)
-    purchases_path, _ = decode_to_tables(messages.where(F.col("topic") == topic), folder)
-    purchases = spark.read.schema(
-        "message_id bigint, topic string, user_id string, ts_s bigint, spend decimal(18,2)").parquet(purchases_path)
+    purchases = decoded_table(messages.where(F.col("topic") == topic), folder).where("valid")
     store_root = os.path.join(folder, "store")
     run_batch(purchases, store_root, from_s, to_s)
     return store.read_datasets(spark, store_root)
 
 
-def parse_to_tables(lines: DataFrame, folder: str) -> tuple[str, str]:
-    """Parse staged lines once; write accepted rows and rejected lines as tables."""
-    spark = lines.sparkSession
-    parsed_path = os.path.join(folder, "parsed")
-    parse_staged(lines).write.mode("overwrite").partitionBy("kind").parquet(parsed_path)
-    parsed = spark.read.schema(
+def parsed_table(lines: DataFrame, folder: str) -> DataFrame:
+    """Parse staged lines once into a table under ``folder`` and read it back; ``kind`` tells kept from rejected lines."""
+    path = os.path.join(folder, "parsed")
+    parse_staged(lines).write.mode("overwrite").partitionBy("kind").parquet(path)
+    return lines.sparkSession.read.schema(
         "line_id bigint, file_id bigint, batch_id bigint, line_no int, user_id string, ts_s bigint, "
-        "spend decimal(18,2), reason string, kind string").parquet(parsed_path)
-    accepted_path = os.path.join(folder, "accepted")
-    rejected_path = os.path.join(folder, "rejected")
-    (parsed.where(F.col("kind") == "kept").select("line_id", "file_id", "batch_id", "user_id", "ts_s", "spend")
-     .write.mode("overwrite").parquet(accepted_path))
-    (parsed.where(F.col("kind") == "rejected").select("line_id", "file_id", "batch_id", "line_no", "reason")
-     .write.mode("overwrite").parquet(rejected_path))
-    return accepted_path, rejected_path
+        "spend decimal(18,2), reason string, kind string").parquet(path)
 
 
 def ingest_staged_csv(spark: SparkSession, lines: DataFrame, batch_runs: DataFrame, folder: str,
                       batch_id: int = 1) -> DataFrame:
     """One batch run over the staging files of ``batch_id``; returns the stored rows."""
     from_s, to_s = batch_window(batch_runs, batch_id)
-    accepted_path, _ = parse_to_tables(lines.where(F.col("batch_id") == batch_id), folder)
-    accepted = spark.read.schema(
-        "line_id bigint, file_id bigint, batch_id bigint, user_id string, ts_s bigint, spend decimal(18,2)"
-    ).parquet(accepted_path)
+    accepted = parsed_table(lines.where(F.col("batch_id") == batch_id), folder).where("kind = 'kept'")
     store_root = os.path.join(folder, "store")
     run_batch(accepted, store_root, from_s, to_s)
     return store.read_datasets(spark, store_root)
@@ -138,12 +114,9 @@ def reaggregate_recent(spark: SparkSession, lines: DataFrame, batch_runs: DataFr
     sched = batch_runs.where(F.col("kind") == "scheduled").select(
         F.col("batch_id").alias("staged_batch"), F.col("to_s").alias("re_to"))
     plan = broadcast_if_small(re_runs.join(sched, "re_to"))
-    accepted_path, _ = parse_to_tables(
+    accepted = parsed_table(
         lines.join(plan.select(F.col("staged_batch").alias("batch_id")).distinct(), "batch_id", "left_semi"),
-        os.path.join(folder, "staged"))
-    accepted = spark.read.schema(
-        "line_id bigint, file_id bigint, batch_id bigint, user_id string, ts_s bigint, spend decimal(18,2)"
-    ).parquet(accepted_path)
+        os.path.join(folder, "staged")).where("kind = 'kept'")
     rows = (accepted.join(plan, accepted["batch_id"] == plan["staged_batch"])
             .where((F.col("ts_s") > F.col("re_from")) & (F.col("ts_s") < F.col("re_to")))
             .select(F.col("re_batch_id").alias("batch_id"), "user_id", "ts_s", "spend", "re_to"))
@@ -169,30 +142,35 @@ def full_refresh(tx: DataFrame, store_root: str, as_of_s: int) -> DataFrame:
     """
     spark = tx.sparkSession
     rows = usable(tx).select("user_id", "ts_s", "spend")
-    store.write_day_partitioned(rows, store.dataset_path(store_root, "list"), "overwrite")
-    _write_rollups(hourly_spend(rows), store_root, as_of_s, "overwrite")
+    store.write_day_partitioned(rows, store.dataset_path(store_root, "list"), "overwrite", run="refresh")
+    hour_path = store.dataset_path(store_root, "hour")
+    store.write_day_partitioned(hourly_spend(rows).withColumnRenamed("hour_s", "ts_s"), hour_path, "overwrite", cluster=True, run="refresh")
+    totals = user_totals(store.read_stored(spark, hour_path), as_of_s)
+    store.write_day_partitioned(totals, store.dataset_path(store_root, "sum"), "overwrite", cluster=True, run="refresh")
     return store.read_datasets(spark, store_root)
 
 
+PARTIALS = "user_id string, hour_s long, spend decimal(28,2), from_s long, to_s long, batch_id long"
+
+
 def write_batch_partials(tx: DataFrame, windows: DataFrame, partials_path: str) -> None:
     """Partial hourly sums per batch window (start included), stored by batch_id.
 
     Dynamic partition overwrite makes a rerun of a batch replace that batch's
     partials instead of adding to them.  It only replaces partitions that get
-    a row, so each window also gets a marker: a row without user and hour.
+    a row, so each window also gets a marker: a row without user and hour that
+    keeps the window's bounds.  Rows are dealt out by batch before the write,
+    large batches over several tasks, so each task writes few files.
     """
+    windows = windows.select("batch_id", "from_s", "to_s")
     rows = rows_in_windows(usable(tx).select("user_id", "ts_s", "spend"), windows, closed="left")
-    partials = hourly_spend(rows, keys=("batch_id",)).unionByName(
-        windows.select("batch_id").distinct(), allowMissingColumns=True)
-    (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    partials = hourly_spend(rows, keys=("batch_id",)).unionByName(windows, allowMissingColumns=True)
+    (partials.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(partials_path))
 
 
 def read_partials(spark: SparkSession, partials_path: str) -> DataFrame:
-    return spark.read.schema(
-        T.StructType([T.StructField("user_id", T.StringType()), T.StructField("hour_s", T.LongType()),
-                      T.StructField("spend", TOTAL), T.StructField("batch_id", T.LongType())])
-    ).parquet(partials_path).where(F.col("hour_s").isNotNull())
+    return spark.read.schema(PARTIALS).parquet(partials_path).where(F.col("hour_s").isNotNull())
 
 
 def incremental_hourly(tx: DataFrame, windows: DataFrame, partials_path: str) -> DataFrame:
@@ -201,49 +179,39 @@ def incremental_hourly(tx: DataFrame, windows: DataFrame, partials_path: str) ->
     return merge_hourly(read_partials(tx.sparkSession, partials_path))
 
 
-def replay_runs(purchases: DataFrame, batch_runs: DataFrame, folder: str, runs_per_job: int = 16) -> DataFrame:
+def covered_spans(batch_runs: DataFrame) -> DataFrame:
+    """(batch_id, from_s, to_s): of each run's window, the part that no window starting before it reaches.
+
+    The spans are disjoint and together cover what the windows cover.  A run
+    whose window others cover has an empty span.
+    """
+    before = Window.orderBy("from_s", "batch_id").rowsBetween(Window.unboundedPreceding, -1)  # one row for each run
+    start = F.greatest("from_s", F.max("to_s").over(before))
+    return batch_runs.where("from_s < to_s").select("batch_id", start.alias("from_s"), F.greatest(start, "to_s").alias("to_s"))
+
+
+def replay_runs(purchases: DataFrame, batch_runs: DataFrame, folder: str) -> DataFrame:
     """Replay a run log over purchases so every purchase in any window counts once.
 
-    Window bounds cut time into disjoint segments.  Each run recomputes the
-    partial hourly sums of the segments inside its window (start included)
-    and overwrites those segments' partitions, so reruns and overlapping
-    re-aggregations replace rather than add.  Runs are applied in
-    started_ts order, a group at a time; a progress table records finished
-    runs, so a restarted replay skips them and redoing one is harmless.
+    Each run owns the span of its window that no earlier window covers, and
+    stores partial hourly sums for it.  Stored partials say what span they are
+    for: a replay computes those runs whose span is missing or has changed since,
+    all in one pass, and leaves the others.  So a stopped replay may start again,
+    a rerun changes nothing, and the log may grow.
     """
     spark = purchases.sparkSession
-    runs = batch_runs.select("batch_id", "from_s", "to_s", "started_ts").where(F.col("from_s") < F.col("to_s"))
-    # The run log is small (one row per run); its bounds define the segments.
-    log = [(r["batch_id"], r["from_s"], r["to_s"]) for r in runs.orderBy("started_ts", "batch_id").collect()]
-    bounds = sorted({b for _, f, t in log for b in (f, t)})
-    segments = spark.createDataFrame([(bounds[i], bounds[i + 1]) for i in range(len(bounds) - 1)],
-                                     "seg_from long, seg_to long")
-    partials_path = os.path.join(folder, "segment_partials")
-    progress_path = os.path.join(folder, "progress")
+    path = os.path.join(folder, "partials")
+    spans = covered_spans(batch_runs)
     try:
-        done = {r["batch_id"] for r in spark.read.schema("batch_id long").parquet(progress_path).collect()}
-    except AnalysisException:  # nothing recorded yet
-        done = set()
-    pending = [run for run in log if run[0] not in done]
-    rows = usable(purchases).select("user_id", "ts_s", "spend")
-    for start in range(0, len(pending), runs_per_job):
-        group = pending[start:start + runs_per_job]
-        wins = spark.createDataFrame([(f, t) for _, f, t in group], "w_from long, w_to long")
-        segs = (segments.join(F.broadcast(wins), (F.col("seg_from") >= F.col("w_from")) & (F.col("seg_to") <= F.col("w_to")))
-                .select(F.col("seg_from").alias("batch_id"), F.col("seg_from").alias("from_s"),
-                        F.col("seg_to").alias("to_s")).distinct())
-        seg_rows = rows_in_windows(rows, segs, closed="left")
-        (hourly_spend(seg_rows, keys=("batch_id",)).unionByName(segs.select("batch_id"), allowMissingColumns=True)
-         .withColumnRenamed("batch_id", "segment")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("segment").parquet(partials_path))
-        spark.createDataFrame([(b,) for b, _, _ in group], "batch_id long").write.mode("append").parquet(progress_path)
-    partials = spark.read.schema(
-        T.StructType([T.StructField("user_id", T.StringType()), T.StructField("hour_s", T.LongType()),
-                      T.StructField("spend", TOTAL), T.StructField("segment", T.LongType())])
-    ).parquet(partials_path).where(F.col("hour_s").isNotNull())
-    return merge_hourly(partials)
+        known = spark.read.schema(PARTIALS).parquet(path).where("hour_s is null").select("batch_id", "from_s", "to_s")
+        spans = spans.join(known, ["batch_id", "from_s", "to_s"], "left_anti")
+    except AnalysisException:  # nothing is stored yet
+        pass
+    pending = materialize(spans, "pending-runs")
+    if not pending.isEmpty():
+        write_batch_partials(purchases, pending, path)
+    return merge_hourly(read_partials(spark, path))
 
 
 __all__ = ["run_batch", "ingest_messages", "ingest_staged_csv", "reaggregate_recent", "full_refresh",
-           "incremental_hourly", "replay_runs"]
+           "incremental_hourly", "covered_spans", "replay_runs"]

@@ -9,10 +9,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast by explicit choice.
-# Above it the join falls back to a shuffle join (and AQE may still convert
-# it at run time when the shuffled side turns out small).
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest size, as JSON text, that a side may have to be broadcast by explicit
+# choice.  Above it the join falls back to a shuffle join (and AQE may still
+# convert it at run time when the shuffled side turns out small).
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def work_root(spark: SparkSession) -> str:
@@ -42,7 +42,7 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; bigger sides stay shuffled."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring it; bigger sides stay shuffled."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct(*(F.col(f"`{c}`") for c in df.columns)))))).first()[0]
+    return F.broadcast(df) if (size or 0) <= max_bytes else df

@@ -42,17 +42,6 @@ def quarantine(messages: DataFrame) -> DataFrame:
         "message_id", "topic", "publish_ts", F.col("_d.reason").alias("reason"))
 
 
-def split_decoded(messages: DataFrame):
-    """(valid, invalid) views of one decode, for writing both from the same input."""
-    d = with_decoded(messages)
-    valid = keep_rows(d, F.col("_d.reason").isNull()).select(
-        "message_id", "topic", F.col("_d.user_id").alias("user_id"), F.col("_d.ts_s").alias("ts_s"),
-        F.col("_d.spend").alias("spend"))
-    invalid = keep_rows(d, F.col("_d.reason").isNotNull()).select(
-        "message_id", "topic", "publish_ts", F.col("_d.reason").alias("reason"))
-    return valid, invalid
-
-
 def encode_transactions(tx: DataFrame) -> DataFrame:
     """One JSON message per purchase with time and amount: fields timestamp, user_id, spend."""
     return (tx.where(F.col("ts_s").isNotNull() & F.col("spend").isNotNull())

@@ -17,6 +17,7 @@ from hourtally.functions.amounts import AMOUNT_RE, INTEGER_RE, amount_text
 from hourtally.functions.csvtext import quote_field, split_fields, strip_cr
 from hourtally.functions.timecols import trim_ws
 from hourtally.session import broadcast_if_small
+from hourtally.sources.messages import keep_rows
 
 HEADER = "timestamp,user_id,spend"
 
@@ -64,19 +65,19 @@ def parse_staged(lines: DataFrame) -> DataFrame:
 
 def scan_staged(lines: DataFrame) -> DataFrame:
     """Permissive read: one row per non-blank, non-header line, unconvertible fields null."""
-    return (parse_staged(lines).where(F.col("kind").isin("kept", "rejected"))
+    return (keep_rows(parse_staged(lines), F.col("kind").isin("kept", "rejected"))
             .select("line_id", "file_id", "batch_id", "user_id", "ts_s", "spend"))
 
 
 def accepted_rows(lines: DataFrame) -> DataFrame:
     """Well-formed rows only: right field count, integer time, decimal amount, non-empty user."""
-    return (parse_staged(lines).where(F.col("kind") == "kept")
+    return (keep_rows(parse_staged(lines), F.col("kind") == "kept")
             .select("line_id", "file_id", "batch_id", "user_id", "ts_s", "spend"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Malformed lines set aside with their file, batch, line number and reason."""
-    return (parse_staged(lines).where(F.col("kind") == "rejected")
+    return (keep_rows(parse_staged(lines), F.col("kind") == "rejected")
             .select("line_id", "file_id", "batch_id", "line_no", "reason"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourtally.functions.timecols import utc_day
+from hourtally.functions.timecols import DAY, utc_day
 from hourtally.schema import TOTAL
 
 DATASETS = ("list", "hour", "sum")
@@ -30,8 +30,8 @@ def with_day(rows: DataFrame) -> DataFrame:
 
 
 def write_day_partitioned(rows: DataFrame, path: str, mode: str = "append",
-                          extra_partitions: tuple[str, ...] = (), cluster: bool = False) -> None:
-    """Write rows partitioned by ``extra_partitions`` then UTC ``day``.
+                          extra_partitions: tuple[str, ...] = (), cluster: bool = False, run: str | None = None) -> None:
+    """Write rows partitioned by ``extra_partitions`` then UTC ``day``, and below it by ``run`` if one is named.
 
     ``append`` never replaces stored rows; ``overwrite`` replaces the table.
     With extra partition columns (such as batch_id) ``overwrite`` replaces
@@ -40,15 +40,34 @@ def write_day_partitioned(rows: DataFrame, path: str, mode: str = "append",
     by (day, user_id) first; use it for aggregated tables.
     """
     dated = with_day(rows)
+    below = []
+    if run is not None:
+        dated, below = dated.withColumn("run", F.lit(run)), ["run"]
     if cluster:
         dated = dated.repartitionByRange(*extra_partitions, "day", "user_id")
     ordered = dated.sortWithinPartitions(*extra_partitions, "day", "user_id", "ts_s")
-    writer = ordered.write.mode(mode).partitionBy(*extra_partitions, "day")
+    writer = ordered.write.mode(mode).partitionBy(*extra_partitions, "day", *below)
     if mode == "overwrite":  # said outright, so that a session's own default does not matter
         writer = writer.option("partitionOverwriteMode", "dynamic" if extra_partitions else "static")
     writer.parquet(path)
 
 
+def replace_run(rows: DataFrame, path: str, run: str, from_s: int, to_s: int, cluster: bool = False) -> None:
+    """Store the rows of one batch run under (day, run), replacing whatever that run stored before.
+
+    Only partitions that get a row are replaced.  So every day from ``from_s`` to
+    ``to_s`` also gets a row without an amount, which :func:`read_stored` skips.
+    """
+    days = rows.sparkSession.range(from_s // DAY, to_s // DAY + 1)
+    marks = days.select(F.lit(None).cast("string").alias("user_id"), (F.col("id") * DAY).alias("ts_s"),
+                        F.lit(None).cast(rows.schema["spend"].dataType).alias("spend"))
+    dated = with_day(rows.select("user_id", "ts_s", "spend").unionByName(marks)).withColumn("run", F.lit(run))
+    if cluster:
+        dated = dated.repartitionByRange("day", "user_id")
+    (dated.sortWithinPartitions("day", "user_id", "ts_s").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day", "run").parquet(path))
+
+
 def stored_schema(value_type: T.DataType = TOTAL, extra: tuple[tuple[str, T.DataType], ...] = ()) -> T.StructType:
     fields = [T.StructField("user_id", T.StringType()), T.StructField("ts_s", T.LongType()),
               T.StructField("spend", value_type)]
@@ -59,8 +78,8 @@ def stored_schema(value_type: T.DataType = TOTAL, extra: tuple[tuple[str, T.Data
 
 def read_stored(spark: SparkSession, path: str, value_type: T.DataType = TOTAL,
                 extra: tuple[tuple[str, T.DataType], ...] = ()) -> DataFrame:
-    """Read a stored table with its declared schema; an empty table reads as no rows."""
-    return spark.read.schema(stored_schema(value_type, extra)).parquet(path)
+    """Rows with an amount of a stored table, read with its declared schema; an empty table reads as no rows."""
+    return spark.read.schema(stored_schema(value_type, extra)).parquet(path).where(F.col("spend").isNotNull())
 
 
 def read_range(spark: SparkSession, store_root: str, dataset: str, user_id: str, from_s: int, to_s: int) -> DataFrame:

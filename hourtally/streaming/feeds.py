@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,24 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from hourtally.schema import SPEND_MESSAGES
-from hourtally.sources.messages import split_decoded
+from hourtally.sources.messages import with_decoded
 from hourtally.tables import table_path
 
 MESSAGES_FILE_GLOB = "spend_messages*.parquet"
+# Files that a trigger reads at most, so that a long backlog is drained in parts.
+FILES_PER_TRIGGER = 1000
 
 
 def message_stream(spark: SparkSession, folder: str, topics: Iterable[str] | None = None,
-                   glob: str | None = MESSAGES_FILE_GLOB, max_files_per_trigger: int | None = None) -> DataFrame:
+                   glob: str | None = MESSAGES_FILE_GLOB, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Streaming DataFrame of queued messages landing as Parquet files in ``folder``.
 
     The schema is declared, so no file is sampled, and only files matching
     ``glob`` (None: all) are read.
     """
-    reader = spark.readStream.schema(SPEND_MESSAGES)
+    reader = spark.readStream.schema(SPEND_MESSAGES).option("maxFilesPerTrigger", max_files_per_trigger)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.parquet(folder)
     if topics is not None:
         df = df.where(F.col("topic").isin(list(topics)))
@@ -36,7 +36,7 @@ def message_stream(spark: SparkSession, folder: str, topics: Iterable[str] | Non
 
 
 def message_table_stream(spark: SparkSession, root: str, topics: Iterable[str] | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """The ``spend_messages`` table under ``root`` as a stream, whether it is one file or a folder of part files.
 
     A stream may only start from a plain path if that is a folder; a pattern
@@ -46,6 +46,24 @@ def message_table_stream(spark: SparkSession, root: str, topics: Iterable[str] |
                           max_files_per_trigger=max_files_per_trigger)
 
 
+def arrivals(messages: DataFrame, landing: str, parts: int) -> Iterator[str]:
+    """Land ``messages`` at ``landing`` in order of publish time, yielding the folder after each of ``parts`` equal spans of time.
+
+    The caller runs its stream in between, as a scheduler would.  Each part
+    reads only the messages of its span.
+    """
+    first, last = messages.agg(F.min("publish_ts"), F.max("publish_ts")).first()
+    if first is None:
+        messages.limit(0).write.parquet(landing)
+        yield landing
+        return
+    bounds = [first + (last - first) * i / parts for i in range(parts)]
+    for lower, upper in zip(bounds, [*bounds[1:], None]):
+        span = F.col("publish_ts") >= F.lit(lower)
+        messages.where(span if upper is None else span & (F.col("publish_ts") < F.lit(upper))).write.mode("append").parquet(landing)
+        yield landing
+
+
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
     """A session for a stateful stream whose state has ``state_partitions`` partitions.
 
@@ -73,15 +91,16 @@ def drain(stream: DataFrame, purchases_path: str, quarantine_path: str, checkpoi
     go to their own tables.  A later run with the same checkpoint sees only new files."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        # Both sinks read the same micro-batch; keep it for the second write
-        # (a lost block is recomputed from the source files).
-        batch.persist()
+        # Messages are decoded once for both sinks; a lost block is decoded again from the source files.
+        d = F.col("_d")
+        decoded = with_decoded(batch).select("message_id", "topic", "publish_ts", d["user_id"].alias("user_id"), d["ts_s"].alias("ts_s"),
+                                             d["spend"].alias("spend"), d["reason"].alias("reason")).persist()
         try:
-            valid, invalid = split_decoded(batch)
-            write_epoch(valid.select("message_id", "user_id", "ts_s", "spend"), epoch_id, purchases_path)
-            write_epoch(invalid, epoch_id, quarantine_path)
+            write_epoch(decoded.where("reason is null").select("message_id", "user_id", "ts_s", "spend"), epoch_id, purchases_path)
+            write_epoch(decoded.where("reason is not null").select("message_id", "topic", "publish_ts", "reason"), epoch_id,
+                        quarantine_path)
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if query_name:

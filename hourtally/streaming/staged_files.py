@@ -22,6 +22,12 @@ ACCEPTED_SCHEMA = "line_id bigint, file_id bigint, batch_id bigint, user_id stri
 REJECTED_SCHEMA = "line_id bigint, file_id bigint, batch_id bigint, line_no int, reason string"
 
 
+def land(lines: DataFrame, landing: str) -> None:
+    """Write the lines of each staging file as one file under ``landing/file_id=<id>/``."""
+    (lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
+     .write.mode("errorifexists").partitionBy("file_id").parquet(landing))
+
+
 def landed_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of the lines of staging files landing under ``folder``."""
     reader = spark.readStream.schema(STAGED_LINES)
@@ -39,11 +45,12 @@ def ingest_landed(spark: SparkSession, landing: str, folder: str, max_files_per_
     rejected_path = os.path.join(folder, "rejected")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        parsed = parse_staged(batch)
+        parsed = parse_staged(batch).persist()  # parsed once for both sinks
         write_epoch(parsed.where(F.col("kind") == "kept").select(
             "line_id", "file_id", "batch_id", "user_id", "ts_s", "spend"), epoch_id, accepted_path)
         write_epoch(parsed.where(F.col("kind") == "rejected").select(
             "line_id", "file_id", "batch_id", "line_no", "reason"), epoch_id, rejected_path)
+        parsed.unpersist()
 
     (landed_file_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(handle)
      .option("checkpointLocation", os.path.join(folder, "checkpoint"))

@@ -77,13 +77,13 @@ def test_replay_counts_each_purchase_once_and_restarts(spark, tmp_path):
     purchases, runs = _replay_inputs(spark)
     want = {("u", 0): D("15.00"), ("v", 0): D("32.00")}
     folder = str(tmp_path / "replay")
-    got = {(r.user_id, r.hour_s): r.spend for r in batch.replay_runs(purchases, runs, folder, runs_per_job=1).collect()}
+    got = {(r.user_id, r.hour_s): r.spend for r in batch.replay_runs(purchases, runs, folder).collect()}
     assert got == want
     # running again (all runs recorded as done) changes nothing
     assert {(r.user_id, r.hour_s): r.spend for r in batch.replay_runs(purchases, runs, folder).collect()} == want
     # a replay stopped after the first two runs, then restarted, ends the same
     part = str(tmp_path / "partial")
-    batch.replay_runs(purchases, runs.where("batch_id in (1, 4)"), part, runs_per_job=1)
+    batch.replay_runs(purchases, runs.where("batch_id in (1, 4)"), part)
     assert {(r.user_id, r.hour_s): r.spend for r in batch.replay_runs(purchases, runs, part).collect()} == want
 
 
@@ -106,3 +106,26 @@ def test_empty_batch_writes_empty_tables(spark, tmp_path):
     stored = store.read_datasets(spark, root)
     assert stored.count() == 0
     assert [f.name for f in stored.schema] == ["dataset", "user_id", "ts_s", "spend"]
+
+
+def test_a_growing_log_moves_spans_between_runs(spark, tmp_path):
+    purchases, runs = _replay_inputs(spark)
+    folder = str(tmp_path / "replay")
+    batch.replay_runs(purchases, runs.where("batch_id in (2, 4)"), folder)
+    earlier = spark.createDataFrame([(9, -5, 12, "rerun", None)], "batch_id long, from_s long, to_s long, kind string, started_ts timestamp")
+    got = {(r.user_id, r.hour_s): r.spend for r in batch.replay_runs(purchases, runs.unionByName(earlier), folder).collect()}
+    assert got == {("u", 0): D("15.00"), ("v", 0): D("32.00")}
+    spans = [tuple(r) for r in batch.covered_spans(runs.unionByName(earlier)).orderBy("batch_id").collect()]
+    assert sum(b - a for _, a, b in spans) == 25 and [a for a, *_ in spans] == [1, 2, 3, 4, 9]
+
+
+def test_running_a_window_again_replaces_its_rows(spark, tmp_path):
+    day = 86400
+    rows = spark.createDataFrame([("u", day - 5, D("1.00")), ("u", day + 5, D("2.00")), ("v", 3 * day, D("4.00"))], PURCHASE)
+    root = str(tmp_path / "store")
+    batch.run_batch(rows, root, 0, 2 * day)
+    batch.run_batch(rows, root, 2 * day, 4 * day)
+    batch.run_batch(rows.where(F.col("ts_s") > day), root, 0, 2 * day)  # nothing is left of the first day
+    got = sorted((r.dataset, r.user_id, r.ts_s, r.spend) for r in store.read_datasets(spark, root).collect())
+    assert got == [("hour", "u", day, D("2.00")), ("hour", "v", 3 * day, D("4.00")), ("list", "u", day + 5, D("2.00")),
+                   ("list", "v", 3 * day, D("4.00")), ("sum", "u", 2 * day, D("2.00")), ("sum", "v", 4 * day, D("4.00"))]

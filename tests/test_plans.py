@@ -35,3 +35,10 @@ def test_no_python_and_no_nested_loops(spark, data_dir):
 def test_hourly_rollup_aggregates_before_the_shuffle(spark, data_dir):
     plan = _plan(jobs.hourly_spend(spark, os.path.join(data_dir, "sf0.001")))
     assert "partial_sum" in plan
+
+
+def test_each_staged_line_is_split_once(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for name in ("csv_scan_staged", "csv_drop_malformed", "csv_reject_report"):
+        plan = getattr(jobs, name)(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("regexp_extract_all") == 2, name  # the line's own fields, and its header's

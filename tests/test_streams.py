@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hourtally import jobs
 from hourtally.operators import percentiles
 from hourtally.sources import messages
 from hourtally.streaming import aggregates, feeds, staged_files
@@ -158,3 +159,10 @@ def test_landed_staging_files_ingest_once(spark, tmp_path):
     assert staged_files.ingest_landed(spark, landing, out).count() == 2
     rejected = staged_files.read_epochs(spark, os.path.join(out, "rejected"), staged_files.REJECTED_SCHEMA)
     assert [r.line_id for r in rejected.collect()] == [3]
+
+
+def test_late_drop_report_does_not_depend_on_files(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    spark.read.parquet(f"{root}/spend_messages.parquet").repartition(30).write.parquet(f"{tmp_path}/spend_messages.parquet")
+    one, many = (sorted(map(tuple, jobs.stream_late_drop_audit(spark, r, triggers=3).collect())) for r in (root, str(tmp_path)))
+    assert one == many and one
