@@ -21,6 +21,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourtally.operators.ranges import materialize
 from hourtally.session import work_root
 
 # Draws per chunk of the two-level prefix sum.
@@ -82,7 +83,8 @@ def generate_spend(profiles: DataFrame, from_s: int, to_s: int, seed: int) -> Da
                          "its mean gap is too small for whole-second gaps to pass the window end")
     # Make sure each user's draws pass to_s; the margin makes a second round rare.
     for _ in range(64):
-        totals = _draws(users, seed, span).groupBy("user_id").agg(F.sum("gap").alias("_total"))
+        draws = materialize(_draws(users, seed, span), "draws")
+        totals = draws.groupBy("user_id").agg(F.sum("gap").alias("_total"))
         short = totals.where(F.col("_total") <= span)
         if short.limit(1).count() == 0:
             break
@@ -92,7 +94,6 @@ def generate_spend(profiles: DataFrame, from_s: int, to_s: int, seed: int) -> Da
                  .checkpoint())
     else:
         raise RuntimeError("the draws of some profile do not pass the end of the window")
-    draws = _draws(users, seed, span)
     chunk_totals = draws.groupBy("user_id", "c").agg(F.sum("gap").alias("_chunk_gap"))
     before = Window.partitionBy("user_id").orderBy("c").rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunk_totals.select("user_id", "c", F.coalesce(F.sum("_chunk_gap").over(before), F.lit(0))
