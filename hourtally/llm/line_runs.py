@@ -4,11 +4,14 @@ Lines become ids, and only stretches of lines that all occur elsewhere too
 can hold a repeated run.  Prefix doubling ranks the suffixes of those
 stretches by their first 1, 2, 4, ... lines: a rank for twice the length is
 the rank of a pair of ranks, made by one distributed sort of the distinct
-pairs.  Every suffix is cut where it first holds ``min_words`` words; suffixes
-that are equal up to there form an interval of the suffix array whose longest
-common prefix is long enough.  The copy that comes first in the corpus stays
-and the lines of all later ones are deleted; where copies go on for longer,
-the runs from their following lines overlap and delete the whole of it.
+pairs.
+
+A run counts from ``min_words`` words.  Every suffix is cut where it first holds
+as many, and again after each line that no later suffix could reach with as
+many.  Suffixes that are equal up to such a cut form an interval of the suffix
+array whose longest common prefix is long enough.  The copy that comes first in
+the corpus stays, and the lines of all later ones are deleted.  A longer repeated
+run is the union of such pieces: each of its lines ends one or begins one.
 """
 
 from __future__ import annotations
@@ -32,7 +35,9 @@ def _ranked(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
-    """Lines that lie in stretches of repeated lines, ranked, with the lines each needs for ``min_words`` words.
+    """Lines that lie in stretches of repeated lines, ranked, with the ``runs`` that begin there.
+
+    A run is given by the number of lines that it needs and the place of its last.
 
     Lines without a word are skipped.  ``line`` numbers the others, while
     ``first`` and ``last`` are places in the text, blank lines included.
@@ -54,20 +59,29 @@ def _suffixes(docs: DataFrame, min_words: int) -> DataFrame:
     ranked = ranked.withColumn("before", F.sum("words").over(stretch.orderBy("line")) - F.col("words"))
     run = stretch.orderBy("before").rangeBetween(Window.currentRow, min_words - 1)
     complete = F.col("all_words") - F.col("before") >= min_words
-    return ranked.select(*_AT, "first", F.max("first").over(run).alias("last"),
-                         F.when(complete, F.count("*").over(run)).alias("need"), "rank")
+    # The lines at which the last suffix with min_words words before their end is this one.
+    ranked = ranked.withColumn("upto", F.col("before") + F.col("words"))
+    places = F.collect_list("first").over(stretch.orderBy("upto").rangeBetween(Window.currentRow, min_words - 1))
+    ranked = ranked.select(*_AT, "rank", F.struct(F.count("*").over(run).cast("int").alias("need"), F.max("first").over(run).alias("last"))
+                           .alias("shortest"), "first", places.alias("places"), complete.alias("complete"))
+    longer = F.filter(F.transform("places", lambda place, i: F.struct((i + 1).alias("need"), place.alias("last"))),
+                      lambda r: r["need"] > F.col("shortest.need"))
+    runs = F.when(F.col("complete"), F.concat(F.array("shortest"), longer)).otherwise(F.expr("cast(array() as array<struct<need: int, last: int>>)"))
+    return ranked.select(*_AT, "first", runs.alias("runs"), "rank")
 
 
 def _at_depth(suffixes: DataFrame) -> DataFrame:
-    """Each complete suffix with the key (need, rank, then) of its first ``need`` lines, by prefix doubling."""
+    """Each run of the suffixes with the key (need, rank, then) of its ``need`` lines, by prefix doubling."""
     found, size = None, 1
     while True:
         # size to 2 * size - 1 lines are given by their first and their last `size` lines.
         tails = suffixes.select(*_DOC, F.col("line").alias("tail"), F.col("rank").alias("then"))
-        cut = (suffixes.where((F.col("need") >= size) & (F.col("need") < 2 * size))
+        cut = (suffixes.select(*_AT, "first", "rank", F.explode(F.filter("runs", lambda r: r["need"] < 2 * size)).alias("r"))
+               .select(*_AT, "first", "rank", "r.*")
                .withColumn("tail", F.col("line") + F.col("need") - size).join(tails, [*_DOC, "tail"]).drop("tail"))
         found = cut if found is None else found.unionByName(cut)
-        if suffixes.where(F.col("need") >= 2 * size).isEmpty():
+        suffixes = suffixes.withColumn("runs", F.filter("runs", lambda r: r["need"] >= 2 * size))
+        if suffixes.where(F.size("runs") > 0).isEmpty():
             return found
         following = suffixes.select(*_DOC, (F.col("line") - size).alias("line"), F.col("rank").alias("then"))
         pairs = stored(suffixes.join(following, _AT), "pairs")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourtally.llm.byte_tokens import default_file, encoder
+from hourtally.llm.byte_tokens import batch_encoder, default_file
 from hourtally.llm.tables import stored
 
 WINDOW = 1024
@@ -38,11 +38,11 @@ def document_pieces(docs: DataFrame, tokenizer_file: str | None = None, window:
     path = tokenizer_file or default_file()
 
     def cut(batches):
-        encode, seen = encoder(path), np.zeros(window + 1, np.int64)
+        encode, seen = batch_encoder(path), np.zeros(window + 1, np.int64)
         for batch in batches:
             rows, blobs = [], []
-            for key, part, value in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "part", "text"))):
-                ids = encode(value)
+            texts = (t.as_py() for t in batch.column("text"))
+            for key, part, ids in zip(batch.column("doc_id").to_pylist(), batch.column("part").to_pylist(), encode(texts)):
                 total = len(ids) // 4
                 for start in range(0, total, window):
                     piece = ids[4 * start:4 * (start + window)]

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourtally.llm.byte_tokens import default_file, encoder
+from hourtally.llm.byte_tokens import batch_encoder, default_file
 
 DICTIONARY_BYTES = 1 << 16
 # Documents that train the dictionary, on average, and the longest text among them.
@@ -44,8 +44,7 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id
     short = docs.where(F.length(text) <= SAMPLE_CHARS)
     rows = short.sample(min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count())), seed=7).select(text).limit(
         2 * SAMPLE_DOCUMENTS).collect()
-    encode = encoder(tokenizer_file)
-    samples = [_serialised(encode(r[0])) for r in rows]
+    samples = [_serialised(ids) for ids in batch_encoder(tokenizer_file)(r[0] for r in rows)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too few samples to choose from: use them as they are
@@ -67,7 +66,7 @@ def write_documents(docs: DataFrame, path: str, tokenizer_file: str | None = Non
         f"{path}/dictionary")
 
     def blocks(batches):
-        encode = encoder(source)
+        encode = batch_encoder(source)
         compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), level=3).compress
         rows, size, number, part = [], 0, 0, None
 
@@ -79,8 +78,8 @@ def write_documents(docs: DataFrame, path: str, tokenizer_file: str | None = Non
                 "n_tokens": [r[1] for r in rows], "offsets": offsets, "frames": b"".join(frames)}], arrow)
 
         for batch in batches:
-            for key, part, value in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "part", "text"))):
-                ids = encode(value)
+            texts = (t.as_py() for t in batch.column("text"))
+            for key, part, ids in zip(batch.column("doc_id").to_pylist(), batch.column("part").to_pylist(), encode(texts)):
                 rows.append((key, len(ids) // 4, compress(_serialised(ids))))
                 size += len(rows[-1][2])
                 if size >= BLOCK_BYTES:

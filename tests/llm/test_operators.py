@@ -154,10 +154,17 @@ def test_line_runs(spark):
                     if run in seen:
                         gone.update(range(full[a][0], full[b][0] + 1))
                     seen.add(run)
-                    break
         assert rows[i]["text"] == "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone)
 
 
+def test_later_copies_go_to_their_last_line(spark):
+    share_package(spark)
+    long, short, other = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 60), ("b", 10), ("c", 60)))
+    texts = [long, f"{long}\n{short}", f"{short}\n{long}\n\n{short}", f"{long}\n{short}", f"{other}\n{short}\n{short}", f"{short}\n{other}"]
+    rows = by_id(line_runs.without_repeated_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [rows[i]["text"] for i in range(6)] == [long, short, short, "", texts[4], short]
+
+
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 300])
 def test_near_duplicates(spark, monkeypatch, block):
     """Also with families split into blocks."""
