@@ -120,11 +120,13 @@ def without_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     own = {"doc": F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)), "text_key": F.xxhash64(text)}
     runs = later_copies(docs.select(*(c.alias(n) for n, c in own.items()), F.col(text).alias("text")), min_words)
-    runs = runs.select(F.struct("doc", "text_key").alias("_run_key"), F.col("runs").alias("_runs"))
-    others = [c for c in docs.columns if c != "n_deleted_lines"]
-    joined = docs.select(*others).join(runs, F.struct(*(c.alias(n) for n, c in own.items())) == F.col("_run_key"), "left")
-    inside = lambda i: F.exists("_runs", lambda r: (i >= r["first"]) & (i <= r["last"]))
-    left = F.array_join(F.filter(F.split(text, "\n", -1), lambda x, i: ~inside(i)), "\n")
-    deleted = F.expr("aggregate(_runs, 0L, (n, r) -> n + r.last - r.first + 1)")
-    return joined.select(*(F.when(F.col("_runs").isNull(), F.col(c)).otherwise(left).alias(c) if c == text else F.col(c)
-                           for c in others), F.coalesce(deleted, F.lit(0)).alias("n_deleted_lines"))
+    runs = runs.select(F.struct("doc", "text_key").alias("key"), "runs")
+    keyed = docs.select(F.struct(*(c.alias(n) for n, c in own.items())).alias("key"), F.struct(*docs.columns).alias("row"))
+    joined = keyed.join(runs, "key", "left")
+    inside = lambda i: F.exists("runs", lambda r: (i >= r["first"]) & (i <= r["last"]))
+    whole = F.col("row")[text]
+    left = F.array_join(F.filter(F.split(whole, "\n", -1), lambda x, i: ~inside(i)), "\n")
+    deleted = F.expr("aggregate(runs, 0L, (n, r) -> n + r.last - r.first + 1)")
+    columns = [F.when(F.col("runs").isNull(), whole).otherwise(left).alias(c) if c == text else F.col("row")[c].alias(c)
+               for c in docs.columns if c != "n_deleted_lines"]
+    return joined.select(*columns, F.coalesce(deleted, F.lit(0)).alias("n_deleted_lines"))
