@@ -2,7 +2,10 @@
 
 Every stage takes (spark, docs, root) and returns a DataFrame that is written
 to Parquet and read back as the next one's ``docs``.  All but the last return
-the columns they were given.
+the columns they were given, whatever their names.  An empty table stays empty,
+and a null text counts as an empty one, which the quality rules reject.  Each of
+several equal rows is kept or rejected like the others, until the near duplicates
+leave one of them.
 """
 
 from __future__ import annotations
@@ -55,9 +58,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
     """One document of each group of near copies; rows that repeat id and text count once."""
     share_package(spark)
     kept = near_duplicates.grouped(docs).where("kept").select(
-        F.struct(F.col("doc_id").alias("id"), F.col("text_key").alias("text")).alias("_key")).distinct()
-    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text")))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+        F.struct(F.col("doc_id").alias("id"), F.col("text_key").alias("text")).alias("key")).distinct()
+    keyed = docs.select(F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text")).alias("key"),
+                        F.struct(*docs.columns).alias("row"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
