@@ -7,10 +7,11 @@ several random subsets of the lexicon.  An edit changes the hashes of the
 subsets that hold an edited term and leaves the others alone, so the share of
 equal hashes tells how alike two texts are.
 
-A subset must be sparse enough to miss some edits.  Random lexicons are
-therefore nested, each half as dense as the one before, and a text uses the
-two whose density suits its number of terms.  Built-in functions do all the
-work.
+The subsets part the lexicon, so together they cover every term of a text.
+There are as many as suit the text's number of terms: a long text gets more
+hashes, not coarser ones.  Each text is hashed under two such partings, one
+twice as fine as the other, so that texts up to about twice as long can be
+compared.  Built-in functions do all the work.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from hourtally.llm.tables import stored
 
-SUBSETS = 16
+# Terms that a text has in a subset of the coarser parting, on average: this many up to twice as many.
+SUBSET_TERMS = 2
 # Shares of all documents that a lexicon term occurs in.  The lower bound
 # limits the lexicon to a document's average number of terms / LEAST_SHARE.
 LEAST_SHARE, MOST_SHARE = 0.0005, 0.10
@@ -40,56 +42,45 @@ def lexicon(docs: DataFrame, text: str = "text") -> DataFrame:
     return stored(counts.where(F.col("count").between(LEAST_SHARE * n, max(1.0, MOST_SHARE * n))).select("term"), "lexicon")
 
 
-def drawn(texts: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
-    """The columns ``keep``, the ``level`` that suits each text, and its ``terms`` in that level's random lexicon.
+def _subset_hashes(bits: str) -> Column:
+    """A 32-bit hash for each subset that holds some of the sorted ``terms``, where 2**``bits`` subsets part the lexicon.
 
-    A term belongs to every lexicon up to its hash's number of trailing zero bits.
+    A subset holds the terms that begin with the same bits, which lie together.
     """
-    sized = texts.select(*keep, _terms(text).alias("terms")).withColumn(
-        "level", F.greatest(F.lit(0), F.floor(F.log2(F.greatest(F.size("terms"), F.lit(1)) / SUBSETS)).cast("int")))
-    return sized.select(*keep, "level", F.filter("terms", lambda t: _member(t, "level")).alias("terms"))
-
-
-def _member(term: Column, level: str) -> Column:
-    return term.bitwiseAND(F.expr(f"shiftleft(1L, {level}) - 1")) == 0
+    subset = lambda term: f"shiftrightunsigned({term}, 64 - ({bits}))"
+    listed = F.expr(f"transform(terms, (t, i) -> concat(if(i > 0 and {subset('t')} = {subset('get(terms, i - 1)')}, ',', ';'), hex(t)))")
+    own = F.split(F.substring(F.array_join(listed, ""), 2, 2**31 - 1), ";")
+    return F.transform(own, lambda terms: F.shiftrightunsigned(F.xxhash64(terms), 32))
 
 
 def fingerprints(texts: DataFrame, lexicon_terms: DataFrame, key: list[str]) -> DataFrame:
-    """(key, print) of each text in ``texts`` (see :func:`drawn`) that has a lexicon term.
+    """(key, print) of each text in ``texts`` (key, terms) that has a lexicon term.
 
-    ``print`` holds ``level``, and in ``dense`` and ``sparse`` a hash for each
-    subset of the lexicons ``level`` and ``level`` + 1, null where the text
-    has no term.
+    ``print`` holds ``bits`` and the hashes ``coarse`` and ``fine``, of 2**bits
+    subsets and of twice as many.
     """
-    kept = (texts.select(*key, "level", F.explode("terms").alias("term")).join(F.broadcast(lexicon_terms), "term")
-            .groupBy(*key, "level").agg(F.sort_array(F.collect_set("term")).alias("terms")))
-
-    def hashes(level: str) -> Column:
-        def one(subset: Column) -> Column:
-            own = F.filter("terms", lambda t: (F.shiftright(t, 40).bitwiseAND(F.lit(SUBSETS - 1)) == subset) & _member(t, level))
-            return F.when(F.size(own) > 0, F.xxhash64(own))
-        return F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), one)
-
-    return kept.select(*key, F.struct("level", hashes("level").alias("dense"), hashes("level + 1").alias("sparse")).alias("print"))
+    kept = (texts.select(*key, F.explode("terms").alias("term")).join(F.broadcast(lexicon_terms), "term")
+            .groupBy(*key).agg(F.sort_array(F.collect_set("term")).alias("terms")))
+    bits = F.greatest(F.lit(1), F.floor(F.log2(F.size("terms") / SUBSET_TERMS)).cast("int"))
+    return kept.withColumn("bits", bits).select(*key, F.struct(
+        "bits", _subset_hashes("bits").alias("coarse"), _subset_hashes("bits + 1").alias("fine")).alias("print"))
 
 
 def as_text(fingerprint: str, text_hash: str) -> Column:
     """A fingerprint as text; a text without lexicon terms is given by the hash of all of it."""
-    part = lambda c: F.array_join(F.transform(f"{fingerprint}.{c}", lambda h: F.lower(F.hex(h))), ",", "-")
+    part = lambda c: F.array_join(F.transform(f"{fingerprint}.{c}", lambda h: F.lower(F.hex(h))), ",")
     return F.when(F.col(fingerprint).isNull(), F.concat(F.lit("text:"), F.lower(F.hex(text_hash)))).otherwise(
-        F.concat_ws(":", F.col(f"{fingerprint}.level").cast("string"), part("dense"), part("sparse")))
+        F.concat_ws(":", F.col(f"{fingerprint}.bits").cast("string"), part("coarse"), part("fine")))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of equal hashes among the subsets of common lexicons in which either text has terms."""
-    def share(pairs: list[tuple[str, str]]) -> Column:
-        zipped = F.concat(*(F.arrays_zip(F.col(f"{a}.{x}").alias("a"), F.col(f"{b}.{y}").alias("b")) for x, y in pairs))
-        used = F.filter(zipped, lambda p: p["a"].isNotNull() | p["b"].isNotNull())
-        return F.size(F.filter(used, lambda p: p["a"] == p["b"])) / F.greatest(F.size(used), F.lit(1))
+    """Share of equal hashes under the finest parting that both texts have; 0 if they have none in common."""
+    def share(x: str, y: str) -> Column:
+        return 2 * F.size(F.array_intersect(f"{a}.{x}", f"{b}.{y}")) / (F.size(f"{a}.{x}") + F.size(f"{b}.{y}"))
 
-    gap = F.col(f"{a}.level") - F.col(f"{b}.level")
-    return F.coalesce(F.when(gap == 0, share([("dense", "dense"), ("sparse", "sparse")]))
-                      .when(gap == 1, share([("dense", "sparse")])).when(gap == -1, share([("sparse", "dense")])), F.lit(0.0))
+    gap = F.col(f"{a}.bits") - F.col(f"{b}.bits")
+    return F.coalesce(F.when(gap == 0, share("fine", "fine")).when(gap == 1, share("coarse", "fine"))
+                      .when(gap == -1, share("fine", "coarse")), F.lit(0.0))
 
 
 def following(ids: DataFrame, order: list[Column], columns: list[str]) -> DataFrame:
@@ -138,10 +129,10 @@ def edit_sensitivity(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         F.explode(F.array(F.struct(F.lit(False).alias("changed"), "text"),
                           F.struct(F.lit(True).alias("changed"), F.col("edited").alias("text")))).alias("version"))
     facts = ["key", "next", "n_chars", "edited_sha256", "edited_hash", "changed"]
-    versions = stored(drawn(both.select(*facts[:-1], "version.*"), facts), "versions")
+    versions = stored(both.select(*facts[:-1], "version.*").select(*facts, _terms("text").alias("terms")), "versions")
     found = stored(fingerprints(versions, lexicon(docs, text), ["key", "changed"]), "fingerprints")
     own = found.where("not changed")
-    rows = (versions.where("changed").drop("level", "terms", "changed")
+    rows = (versions.where("changed").drop("terms", "changed")
             .join(own.select("key", F.col("print").alias("a")), "key", "left")
             .join(found.where("changed").select("key", F.col("print").alias("b")), "key", "left")
             .join(own.select(F.col("key").alias("next"), F.col("print").alias("c")), "next", "left"))

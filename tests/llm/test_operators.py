@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -241,6 +242,36 @@ def test_fingerprints(spark, docs, data_dir):
     assert edited > 0.25 and following < 0.05
 
 
+def subset_hashes(terms, bits):
+    """Brute force: the terms of each of 2**bits subsets, sorted as signed numbers and hashed."""
+    groups = {}
+    for t in sorted(terms, key=lambda t: t - (t >> 63 << 64)):
+        groups.setdefault(t >> (64 - bits), []).append(f"{t:X}")
+    return [f"{xxhash.xxh64_intdigest(','.join(g).encode(), 42) >> 32:x}" for g in groups.values()]
+
+
+def test_fingerprints_cover_all_lexicon_terms(docs):
+    plain = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    rows, n = by_id(fingerprints.edit_sensitivity(plain)), len(TEXTS)
+    terms = [{xxhash.xxh64_intdigest(w.encode(), 42) for w in re.split(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").lower()) if w}
+             for t in TEXTS]
+    frequency = Counter(t for own in terms for t in own)
+    band = {t for t, k in frequency.items() if fingerprints.LEAST_SHARE * n <= k <= max(1, fingerprints.MOST_SHARE * n)}
+    fine = {}
+    for i, own in enumerate(terms):
+        if own & band:
+            bits = max(1, math.floor(math.log2(len(own & band) / fingerprints.SUBSET_TERMS)))
+            coarse, fine[i] = subset_hashes(own & band, bits), (bits, subset_hashes(own & band, bits + 1))
+            assert rows[i]["fingerprint"] == f"{bits}:{','.join(coarse)}:{','.join(fine[i][1])}"
+        else:
+            assert rows[i]["fingerprint"].startswith("text:")
+    alike = [i for i in fine if i - 1 in fine and fine[i][0] == fine[i - 1][0] and TEXTS[i] != TEXTS[i - 1]]
+    assert alike
+    for i in alike:
+        a, b = fine[i][1], fine[i - 1][1]
+        assert math.isclose(rows[i]["near_next"], 2 * len({*a} & {*b}) / (len(a) + len(b)))
+
+
 def test_piece_encoding_matches_the_library(docs):
     from sentencepiece import SentencePieceProcessor
     library = SentencePieceProcessor(model_file=piece_encoding.default_file())
