@@ -106,8 +106,9 @@ def reaggregate_recent(spark: SparkSession, lines: DataFrame, batch_runs: DataFr
 
     A re-aggregation reads the staging files of the scheduled run sharing its
     end and keeps rows strictly inside its own (shorter) window.  Output is
-    stored per batch_id with dynamic partition overwrite, so running it again
-    replaces its own rows.
+    stored per batch_id and day, and running it again replaces all of its own
+    rows: every day of a window also gets a row without an amount, since only
+    partitions with a row are replaced.
     """
     re_runs = batch_runs.where(F.col("kind") == "reaggregate").select(
         F.col("batch_id").alias("re_batch_id"), F.col("from_s").alias("re_from"), F.col("to_s").alias("re_to"))
@@ -122,15 +123,20 @@ def reaggregate_recent(spark: SparkSession, lines: DataFrame, batch_runs: DataFr
             .select(F.col("re_batch_id").alias("batch_id"), "user_id", "ts_s", "spend", "re_to"))
     store_root = os.path.join(folder, "store")
     list_path = store.dataset_path(store_root, "list")
-    store.write_day_partitioned(rows.drop("re_to"), list_path, "overwrite", ("batch_id",))
+    marks = store.day_marks(plan.select(F.col("re_batch_id").alias("batch_id"), F.col("re_from").alias("from_s"),
+                                        F.col("re_to").alias("to_s")))
+
+    def replace(stored: DataFrame, dataset: str, cluster: bool) -> None:
+        marked = stored.select("batch_id", "user_id", "ts_s", "spend").unionByName(marks, allowMissingColumns=True)
+        store.write_day_partitioned(marked, store.dataset_path(store_root, dataset), "overwrite", ("batch_id",), cluster)
+
+    replace(rows, "list", cluster=False)
     written = store.read_stored(spark, list_path, AMOUNT, (("batch_id", T.LongType()),))
     ends = plan.select(F.col("re_batch_id").alias("batch_id"), "re_to")
     hourly = hourly_spend(written, keys=("batch_id",))
     totals = user_totals(hourly.join(ends, "batch_id"), F.col("re_to"), keys=("batch_id", "re_to")).drop("re_to")
-    store.write_day_partitioned(hourly.select("batch_id", "user_id", F.col("hour_s").alias("ts_s"), "spend"),
-                                store.dataset_path(store_root, "hour"), "overwrite", ("batch_id",), cluster=True)
-    store.write_day_partitioned(totals, store.dataset_path(store_root, "sum"), "overwrite", ("batch_id",),
-                                cluster=True)
+    replace(hourly.withColumnRenamed("hour_s", "ts_s"), "hour", cluster=True)
+    replace(totals, "sum", cluster=True)
     return store.read_datasets(spark, store_root, (("batch_id", T.LongType()),))
 
 

@@ -68,6 +68,13 @@ def replace_run(rows: DataFrame, path: str, run: str, from_s: int, to_s: int, cl
      .option("partitionOverwriteMode", "dynamic").partitionBy("day", "run").parquet(path))
 
 
+def day_marks(windows: DataFrame) -> DataFrame:
+    """(batch_id, ts_s): the start of every UTC day that a window (batch_id, from_s, to_s) touches."""
+    days = F.sequence(F.floor(F.col("from_s") / DAY), F.floor(F.col("to_s") / DAY))
+    return windows.where("from_s <= to_s").select("batch_id", F.explode(days).alias("day")).select(
+        "batch_id", (F.col("day") * DAY).alias("ts_s"))
+
+
 def stored_schema(value_type: T.DataType = TOTAL, extra: tuple[tuple[str, T.DataType], ...] = ()) -> T.StructType:
     fields = [T.StructField("user_id", T.StringType()), T.StructField("ts_s", T.LongType()),
               T.StructField("spend", value_type)]

@@ -129,3 +129,24 @@ def test_running_a_window_again_replaces_its_rows(spark, tmp_path):
     got = sorted((r.dataset, r.user_id, r.ts_s, r.spend) for r in store.read_datasets(spark, root).collect())
     assert got == [("hour", "u", day, D("2.00")), ("hour", "v", 3 * day, D("4.00")), ("list", "u", day + 5, D("2.00")),
                    ("list", "v", 3 * day, D("4.00")), ("sum", "u", 2 * day, D("2.00")), ("sum", "v", 4 * day, D("4.00"))]
+
+
+def test_reaggregating_again_replaces_whole_days(spark, tmp_path):
+    day = 86400
+    # made-up staging file of the scheduled batch 1, redone by run 2 over its last two days
+    lines = spark.createDataFrame(
+        [(i, 1, 1, i, line) for i, line in enumerate(
+            ["timestamp,user_id,spend", f"{day - 1},u,1.00", f"{day + 5},u,2.00", f"{2 * day + 5},u,4.00"], 1)],
+        "line_id long, file_id long, batch_id long, line_no int, line string")
+    runs = spark.createDataFrame([(1, 0, 3 * day, "scheduled", None), (2, day, 3 * day, "reaggregate", None)],
+                                 "batch_id long, from_s long, to_s long, kind string, started_ts timestamp")
+
+    def stored(lines):
+        return sorted((r.dataset, r.batch_id, r.user_id, r.ts_s, r.spend)
+                      for r in batch.reaggregate_recent(spark, lines, runs, str(tmp_path)).collect())
+
+    assert stored(lines) == [
+        ("hour", 2, "u", day, D("2.00")), ("hour", 2, "u", 2 * day, D("4.00")), ("list", 2, "u", day + 5, D("2.00")),
+        ("list", 2, "u", 2 * day + 5, D("4.00")), ("sum", 2, "u", 3 * day, D("6.00"))]
+    assert stored(lines.where("line_no <> 3")) == [
+        ("hour", 2, "u", 2 * day, D("4.00")), ("list", 2, "u", 2 * day + 5, D("4.00")), ("sum", 2, "u", 3 * day, D("4.00"))]
