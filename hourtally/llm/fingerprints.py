@@ -42,41 +42,50 @@ def lexicon(docs: DataFrame, text: str = "text") -> DataFrame:
     return stored(counts.where(F.col("count").between(LEAST_SHARE * n, max(1.0, MOST_SHARE * n))).select("term"), "lexicon")
 
 
-def _subset_hashes(bits: str) -> Column:
-    """A 32-bit hash for each subset that holds some of the sorted ``terms``, where 2**``bits`` subsets part the lexicon.
+def _subset_hashes(terms: str, bits: str) -> Column:
+    """A one-byte hash for each of the 2**``bits`` subsets that part the lexicon, null where the text has no term.
 
-    A subset holds the terms that begin with the same bits, which lie together.
+    ``terms`` are sorted, and a subset holds those that begin with the same
+    bits.  They lie together; a semicolon is written for each step from one
+    subset to the next, and a comma within one.
     """
-    subset = lambda term: f"shiftrightunsigned({term}, 64 - ({bits}))"
-    listed = F.expr(f"transform(terms, (t, i) -> concat(if(i > 0 and {subset('t')} = {subset('get(terms, i - 1)')}, ',', ';'), hex(t)))")
-    own = F.split(F.substring(F.array_join(listed, ""), 2, 2**31 - 1), ";")
-    return F.transform(own, lambda terms: F.shiftrightunsigned(F.xxhash64(terms), 32))
+    subset = lambda term: f"shiftright({term}, 64 - ({bits}))"
+    half = f"shiftleft(1L, {bits} - 1)"
+    steps = f"{subset('t')} - if(i = 0, -{half}, {subset(f'get({terms}, i - 1)')})"
+    listed = F.expr(f"array_join(transform({terms}, (t, i) -> concat(repeat(';', cast({steps} as int)), if(i > 0 and {steps} = 0, ',', ''), hex(t))), '')")
+    rest = F.expr(f"repeat(';', cast({half} - 1 - {subset(f'element_at({terms}, -1)')} as int))")
+    return F.transform(F.split(F.concat(listed, rest), ";", -1),
+                       lambda own: F.when(own != "", (F.pmod(F.xxhash64(own), F.lit(256)) - 128).cast("tinyint")))
 
 
-def fingerprints(texts: DataFrame, lexicon_terms: DataFrame, key: list[str]) -> DataFrame:
-    """(key, print) of each text in ``texts`` (key, terms) that has a lexicon term.
+def fingerprint(terms: str) -> Column:
+    """The fingerprint of a text by its sorted lexicon terms, null if it has none.
 
-    ``print`` holds ``bits`` and the hashes ``coarse`` and ``fine``, of 2**bits
+    It holds ``bits`` and the hashes ``coarse`` and ``fine``, of 2**bits
     subsets and of twice as many.
     """
-    kept = (texts.select(*key, F.explode("terms").alias("term")).join(F.broadcast(lexicon_terms), "term")
-            .groupBy(*key).agg(F.sort_array(F.collect_set("term")).alias("terms")))
-    bits = F.greatest(F.lit(1), F.floor(F.log2(F.size("terms") / SUBSET_TERMS)).cast("int"))
-    return kept.withColumn("bits", bits).select(*key, F.struct(
-        "bits", _subset_hashes("bits").alias("coarse"), _subset_hashes("bits + 1").alias("fine")).alias("print"))
+    bits = f"greatest(1, cast(floor(log2(size({terms}) / {SUBSET_TERMS})) as int))"
+    return F.when(F.size(terms) > 0, F.struct(F.expr(bits).alias("bits"), _subset_hashes(terms, bits).alias("coarse"),
+                                              _subset_hashes(terms, f"{bits} + 1").alias("fine")))
 
 
-def as_text(fingerprint: str, text_hash: str) -> Column:
+def as_text(print_: str, text_hash: str) -> Column:
     """A fingerprint as text; a text without lexicon terms is given by the hash of all of it."""
-    part = lambda c: F.array_join(F.transform(f"{fingerprint}.{c}", lambda h: F.lower(F.hex(h))), ",")
-    return F.when(F.col(fingerprint).isNull(), F.concat(F.lit("text:"), F.lower(F.hex(text_hash)))).otherwise(
-        F.concat_ws(":", F.col(f"{fingerprint}.bits").cast("string"), part("coarse"), part("fine")))
+    part = lambda c: F.array_join(F.transform(f"{print_}.{c}", lambda h: F.lower(F.lpad(F.hex(h + F.lit(128)), 2, "0"))), "", "--")
+    return F.when(F.col(print_).isNull(), F.concat(F.lit("text:"), F.lower(F.hex(text_hash)))).otherwise(
+        F.concat_ws(":", part("coarse"), part("fine")))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of equal hashes under the finest parting that both texts have; 0 if they have none in common."""
+    """Share of equal hashes among the subsets that either text has terms of, less what chance alone gives.
+
+    The finest parting that both texts have decides; without one they are not alike.
+    """
     def share(x: str, y: str) -> Column:
-        return 2 * F.size(F.array_intersect(f"{a}.{x}", f"{b}.{y}")) / (F.size(f"{a}.{x}") + F.size(f"{b}.{y}"))
+        same = F.filter(F.zip_with(f"{a}.{x}", f"{b}.{y}", lambda p, q: F.when(p.isNotNull() | q.isNotNull(), p.eqNullSafe(q))),
+                        lambda equal: equal.isNotNull())
+        equal = F.size(F.filter(same, lambda e: e)) / F.size(same)
+        return F.greatest(F.lit(0.0), (256 * equal - 1) / 255)
 
     gap = F.col(f"{a}.bits") - F.col(f"{b}.bits")
     return F.coalesce(F.when(gap == 0, share("fine", "fine")).when(gap == 1, share("coarse", "fine"))
@@ -123,19 +132,18 @@ def edit_sensitivity(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     heads = (pairs.join(keyed.select(F.col("key").alias("next"), "text"), "next")
              .select("key", "next", "cut", F.expr("substring(text, 1, cut)").alias("head")).dropDuplicates(["key"]))
     edited = F.expr("concat(substring(text, 1, length(text) - cut), head)")
-    both = keyed.join(heads, "key").select("key", "next", "text", edited.alias("edited")).select(
-        "key", "next", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        F.xxhash64("edited").alias("edited_hash"),
-        F.explode(F.array(F.struct(F.lit(False).alias("changed"), "text"),
-                          F.struct(F.lit(True).alias("changed"), F.col("edited").alias("text")))).alias("version"))
-    facts = ["key", "next", "n_chars", "edited_sha256", "edited_hash", "changed"]
-    versions = stored(both.select(*facts[:-1], "version.*").select(*facts, _terms("text").alias("terms")), "versions")
-    found = stored(fingerprints(versions, lexicon(docs, text), ["key", "changed"]), "fingerprints")
-    own = found.where("not changed")
-    rows = (versions.where("changed").drop("terms", "changed")
-            .join(own.select("key", F.col("print").alias("a")), "key", "left")
-            .join(found.where("changed").select("key", F.col("print").alias("b")), "key", "left")
-            .join(own.select(F.col("key").alias("next"), F.col("print").alias("c")), "next", "left"))
+    both = keyed.join(heads, "key").select("key", "next", "text", edited.alias("edited"))
+    facts = both.select("key", "next", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                        F.xxhash64("edited").alias("edited_hash"))
+    # Both branches start from the same shuffled texts, and terms stay in the task that has their text.
+    terms = F.concat(*(F.transform(_terms(c), lambda t: F.struct(F.lit(c == "edited").alias("changed"), t.alias("term")))
+                       for c in ("text", "edited")))
+    of = lambda changed: F.sort_array(F.collect_set(F.when(F.col("changed") == changed, F.col("term"))))
+    kept = (both.select("key", "next", F.explode(terms).alias("t")).select("key", "next", "t.*")
+            .join(F.broadcast(lexicon(docs, text)), "term").groupBy("key", "next").agg(of(False).alias("own"), of(True).alias("new")))
+    prints = kept.select("key", fingerprint("own").alias("a"), fingerprint("new").alias("b"))
+    found = stored(facts.join(prints, "key", "left"), "fingerprints")
+    rows = found.join(found.select(F.col("key").alias("next"), F.col("a").alias("c")).dropDuplicates(["next"]), "next", "left")
     like = lambda other, other_hash: F.when(F.col("key.hash") == F.col(other_hash), 1.0).otherwise(likeness("a", other))
     return rows.select(F.nullif(F.col("key.id"), F.lit(-2**63)).alias("doc_id"), "n_chars", "edited_sha256",
                        as_text("a", "key.hash").alias("fingerprint"), as_text("b", "edited_hash").alias("edited_fingerprint"),

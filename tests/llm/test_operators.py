@@ -243,11 +243,11 @@ def test_fingerprints(spark, docs, data_dir):
 
 
 def subset_hashes(terms, bits):
-    """Brute force: the terms of each of 2**bits subsets, sorted as signed numbers and hashed."""
-    groups = {}
-    for t in sorted(terms, key=lambda t: t - (t >> 63 << 64)):
-        groups.setdefault(t >> (64 - bits), []).append(f"{t:X}")
-    return [f"{xxhash.xxh64_intdigest(','.join(g).encode(), 42) >> 32:x}" for g in groups.values()]
+    """Brute force: the terms of each of 2**bits subsets, sorted and hashed to a byte."""
+    groups = [[] for _ in range(1 << bits)]
+    for t in sorted(terms):
+        groups[(t >> (64 - bits)) ^ (1 << (bits - 1))].append(f"{t:X}")  # terms sort as signed numbers
+    return [f"{xxhash.xxh64_intdigest(','.join(g).encode(), 42) % 256:02x}" if g else "--" for g in groups]
 
 
 def test_fingerprints_cover_all_lexicon_terms(docs):
@@ -262,14 +262,15 @@ def test_fingerprints_cover_all_lexicon_terms(docs):
         if own & band:
             bits = max(1, math.floor(math.log2(len(own & band) / fingerprints.SUBSET_TERMS)))
             coarse, fine[i] = subset_hashes(own & band, bits), (bits, subset_hashes(own & band, bits + 1))
-            assert rows[i]["fingerprint"] == f"{bits}:{','.join(coarse)}:{','.join(fine[i][1])}"
+            assert rows[i]["fingerprint"] == f"{''.join(coarse)}:{''.join(fine[i][1])}"
         else:
             assert rows[i]["fingerprint"].startswith("text:")
     alike = [i for i in fine if i - 1 in fine and fine[i][0] == fine[i - 1][0] and TEXTS[i] != TEXTS[i - 1]]
     assert alike
     for i in alike:
-        a, b = fine[i][1], fine[i - 1][1]
-        assert math.isclose(rows[i]["near_next"], 2 * len({*a} & {*b}) / (len(a) + len(b)))
+        used = [(a, b) for a, b in zip(fine[i][1], fine[i - 1][1]) if (a, b) != ("--", "--")]
+        equal = sum(a == b for a, b in used) / len(used)
+        assert math.isclose(rows[i]["near_next"], max(0, (256 * equal - 1) / 255), abs_tol=1e-12)
 
 
 def test_piece_encoding_matches_the_library(docs):
