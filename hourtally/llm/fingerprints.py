@@ -132,7 +132,8 @@ def edit_sensitivity(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     heads = (pairs.join(keyed.select(F.col("key").alias("next"), "text"), "next")
              .select("key", "next", "cut", F.expr("substring(text, 1, cut)").alias("head")).dropDuplicates(["key"]))
     edited = F.expr("concat(substring(text, 1, length(text) - cut), head)")
-    both = keyed.join(heads, "key").select("key", "next", "text", edited.alias("edited"))
+    # The key of ``heads`` may be null by its type, so it is the one that the join, and all that follows, is partitioned by.
+    both = keyed.join(heads, keyed["key"] == heads["key"]).select(heads["key"], "next", "text", edited.alias("edited"))
     facts = both.select("key", "next", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                         F.xxhash64("edited").alias("edited_hash"))
     # Both branches start from the same shuffled texts, and terms stay in the task that has their text.
