@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourtally.functions.timecols import HOUR
-from hourtally.operators import (audits, lookup, percentiles, profiles, queues, ranges, reports, requests, rollup,
-                                 served, synth)
+from hourtally.operators import (audits, lookup, monitoring, percentiles, profiles, queues, ranges, reports, requests,
+                                 rollup, served, synth)
 from hourtally.operators.windows import rows_in_windows, scheduled
 from hourtally.plans import batch
 from hourtally.schema import TOTAL, TRANSACTIONS
@@ -281,6 +281,36 @@ def unusual_spend_hours(spark: SparkSession, root: str, factor: float = 5) -> Da
     return audits.unusual_hours(rollup.hourly_spend(_tx(spark, root)), factor)
 
 
+# -------------------------------------------------------------- monitoring
+
+def compare_run_schedules(spark: SparkSession, root: str, lengths: tuple[int, ...] = monitoring.SCHEDULE_HOURS,
+                          wait_s: int = monitoring.WAIT_S) -> DataFrame:
+    """How late purchases would show, and how many would be missed, with batches of each of ``lengths`` hours."""
+    return monitoring.compare_schedules(_tx(spark, root), lengths, wait_s)
+
+
+def component_health(spark: SparkSession, root: str) -> DataFrame:
+    """Records, and bad ones among them, that each component handled in each scheduled batch."""
+    tx, cells = _tx(spark, root), read_table(spark, root, "kv_cells")
+    asked = requests.resolve_time_ranges(read_table(spark, root, "range_requests"))
+    timed = {
+        "queue": messages.with_decoded(_messages(spark, root)).select(
+            F.col("publish_ts").alias("time"), F.col("_d.reason").isNotNull().alias("bad")),
+        "purchases": tx.select(F.col("ingest_ts").alias("time"), F.expr("ts_s IS NULL OR spend IS NULL").alias("bad")),
+        "store": kvstore.with_faults(cells).select(F.col("cell_ts").alias("time"), F.expr(kvstore.FAULTY).alias("bad")),
+        "requests": asked.select(F.col("requested_ts").alias("time"),
+                                 F.expr("user_id IS NULL OR from_s IS NULL OR to_s IS NULL").alias("bad")),
+    }
+    staged = staging.data_lines(_lines(spark, root)).select("batch_id", (F.col("kind") == "rejected").alias("bad"))
+    return monitoring.component_health(scheduled(read_table(spark, root, "batch_runs")), timed, {"staging": staged})
+
+
+def store_read_load(spark: SparkSession, root: str) -> DataFrame:
+    """Store cells that the logged requests of each hour read."""
+    asked = requests.resolve_time_ranges(read_table(spark, root, "range_requests"))
+    return monitoring.read_load(asked, read_table(spark, root, "kv_cells"))
+
+
 # -------------------------------------------------------------- profiles
 
 def user_profiles_flatten(spark: SparkSession, root: str) -> DataFrame:

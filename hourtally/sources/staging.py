@@ -63,10 +63,14 @@ def parse_staged(lines: DataFrame) -> DataFrame:
                          kind.alias("kind"), F.when(kind == "rejected", reason).alias("reason"))
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The parse of every line that is neither blank nor a header."""
+    return keep_rows(parse_staged(lines), F.col("kind").isin("kept", "rejected"))
+
+
 def scan_staged(lines: DataFrame) -> DataFrame:
     """Permissive read: one row per non-blank, non-header line, unconvertible fields null."""
-    return (keep_rows(parse_staged(lines), F.col("kind").isin("kept", "rejected"))
-            .select("line_id", "file_id", "batch_id", "user_id", "ts_s", "spend"))
+    return data_lines(lines).select("line_id", "file_id", "batch_id", "user_id", "ts_s", "spend")
 
 
 def accepted_rows(lines: DataFrame) -> DataFrame:
