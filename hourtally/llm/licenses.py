@@ -1,6 +1,7 @@
 """Finding license notices in texts by an exact set-similarity join.
 
-A notice counts as found where a block of text contains at least
+Notices are a table of labels and texts, which may be whole licenses and any
+number of rows.  One counts as found where a block of text contains at least
 ``CONTAINMENT`` of its distinct words.  Only words of some notice matter; they
 are ordered from rare to frequent by the number of documents that hold them.
 A block that contains enough of a notice must share one of the notice's
@@ -8,16 +9,19 @@ rarest words (prefix filter), must hold enough notice words at all (length
 filter), and enough of them must be left after the first shared one
 (positional filter).  Every block that passes is compared word by word, so
 nothing above the threshold is missed.
+
+Texts are never shuffled: the rarest words find their blocks where the text
+lies, and only the notice words of those blocks go on.
 """
 
 from __future__ import annotations
 
-import math
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hourtally.llm.tables import stored
+from hourtally.session import broadcast_if_small
+
 # Usual notices, by label.
 NOTICES = {
     "agpl": ["GNU Affero General Public License"],
@@ -47,59 +51,69 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), _BREAK), "")
 
 
-def _notices() -> list[tuple[str, list[str], int]]:
-    """Label, distinct words and block step of every notice.
-
-    A block is twice as long as its step, so a passage of ``step`` words lies whole in one.
-    """
-    cut = [(label, [w for w in re.split(_BREAK, text.lower()) if w]) for label, texts in NOTICES.items() for text in texts]
-    return [(label, sorted(set(words)), max(4, 1 << (len(words) - 1).bit_length())) for label, words in cut]
+def usual_notices(spark: SparkSession) -> DataFrame:
+    """(label, text) of the notices that :data:`NOTICES` lists."""
+    return spark.createDataFrame([(label, text) for label, texts in NOTICES.items() for text in texts], "label string, text string")
 
 
 def _array(items: list) -> Column:
     return F.array(*map(F.lit, items))
 
 
-def _rarest_first(words: DataFrame) -> list[str]:
-    """The words of all notices, by rising document frequency in ``words``."""
-    known = sorted({w for _, own, _ in _notices() for w in own})
-    counts = {r["word"]: r["count"] for r in words.select(
-        F.explode(F.array_intersect("words", _array(known))).alias("word")).groupBy("word").count().collect()}
-    return sorted(known, key=lambda w: (counts.get(w, 0), w))
+def _ranked(notices: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The words of all notices by rising document frequency in ``words``, and the notices as sorted word ranks.
 
-
-def notice_matches(docs: DataFrame, keys: list[str], text: str = "text", containment: float = CONTAINMENT) -> DataFrame:
-    """(keys, labels, score) of the texts that contain a notice; ``score`` is the best containment."""
+    A notice has a block step of its length, rounded up to a power of two.  A
+    block is twice as long, so a passage of ``step`` words lies whole in one.
+    """
+    n_words = F.size("words")
+    own = stored(notices.select("label", _words("text").alias("words")).where(n_words > 0).select(
+        F.monotonically_increasing_id().alias("notice"), "label", F.array_distinct("words").alias("own"),
+        F.greatest(F.lit(4), F.expr("shiftleft(1, length(bin(size(words) - 1)))")).alias("step")), "notices")
+    known = own.select(F.explode("own").alias("word")).distinct()
+    counts = (words.select(F.explode(F.array_distinct("words")).alias("word")).join(broadcast_if_small(known), "word")
+              .groupBy("word").count())
+    rarest_first = Window.orderBy(F.coalesce("count", F.lit(0)), "word")  # over the notices' words only
+    ranks = stored(known.join(counts, "word", "left").select("word", F.row_number().over(rarest_first).alias("token")), "notice-words")
+    ranked = (own.select("notice", "label", "step", F.explode("own").alias("word")).join(ranks, "word")
+              .groupBy("notice", "label", "step").agg(F.array_sort(F.collect_list("token")).alias("ranks")))
+    return ranks, stored(ranked, "ranked-notices")
+
+
+def notice_matches(docs: DataFrame, keys: list[str], notices: DataFrame | None = None, text: str = "text",
+                   containment: float = CONTAINMENT) -> DataFrame:
+    """(keys, labels, score) of the texts that contain a notice; ``score`` is the best containment.
+
+    ``notices`` has label and text, by default the usual ones.  Those without
+    a word are never found, and those without a label name none.
+    """
     words = docs.select(*keys, _words(text).alias("words"))
-    order = _rarest_first(words)
-    rank = {w: i for i, w in enumerate(order)}
-    prefixes, rare = [], {}
-    for number, (label, own, step) in enumerate(_notices()):
-        ranks = sorted(rank[w] for w in own)
-        least = math.ceil(containment * len(ranks) - 1e-9)
-        for place, token in enumerate(ranks[:len(ranks) - least + 1]):
-            prefixes.append((token, step, label, place, least, ranks))
-            rare.setdefault(step, set()).add(order[token])
-    spark = docs.sparkSession
-    # One row for each rare word of each notice: as many as NOTICES gives.
-    prefix = F.broadcast(spark.createDataFrame(
-        prefixes, "token int, step int, label string, place int, least int, ranks array<int>"))
-
-    def blocks(step: int) -> Column:
-        cut = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(step)),
-                          lambda at: F.struct(F.lit(step).alias("step"), F.slice("words", at + 1, 2 * step).alias("block")))
-        return F.filter(cut, lambda b: F.arrays_overlap(b["block"], _array(sorted(rare[step]))))
-
-    likely = words.where(F.arrays_overlap("words", _array(sorted(set().union(*rare.values())))))
-    found = likely.select(*keys, F.explode(F.concat(*map(blocks, sorted(rare)))).alias("b"))
-    tokens = F.array_sort(F.transform(F.array_intersect("b.block", _array(order)),
-                                      lambda w: (F.array_position(_array(order), w) - 1).cast("int")))
-    found = found.select(*keys, "b.step", tokens.alias("tokens"))
-    shared = found.select(*keys, "step", "tokens", F.posexplode("tokens").alias("at", "token")).join(prefix, ["step", "token"])
-    left = F.least(F.size("tokens") - F.col("at"), F.size("ranks") - F.col("place"))
-    overlap = F.size(F.array_intersect("tokens", "ranks"))
-    near = shared.where((F.size("tokens") >= F.col("least")) & (left >= F.col("least") - F.col("place"))).withColumn("overlap", overlap)
-    return (near.where("overlap >= least").groupBy(*keys)
+    ranks, ranked = _ranked(usual_notices(docs.sparkSession) if notices is None else notices, words)
+    ranks = broadcast_if_small(ranks)
+    ranked = ranked.withColumn("least", F.ceil(F.size("ranks") * F.lit(containment) - 1e-9).cast("int"))
+    prefix = ranked.select("notice", "step", "least", F.size("ranks").alias("n"),
+                           F.posexplode(F.expr("slice(ranks, 1, size(ranks) - least + 1)")).alias("place", "token"))
+    rare = prefix.groupBy("token", "step").agg(F.min("least").alias("least")).join(ranks, "token").select("word", "step", "least")
+
+    # A rare word lies in the block that starts last before it and in the one before that; a block
+    # that ends with the text may lie whole in its predecessor.
+    at, start, step = F.col("at"), F.col("start"), F.col("step")
+    hits = words.select(*keys, "words", F.posexplode("words").alias("at", "word")).join(broadcast_if_small(rare), "word")
+    first = at - at % step
+    blocks = (hits.withColumn("start", F.explode(F.array(first - step, first)))
+              .where((start == 0) | ((start > 0) & (start + step < F.size("words"))))
+              .select(*keys, "step", "start", "at", "word", "least", F.slice("words", start + 1, 2 * step).alias("block"))
+              .where((F.size("block") >= F.col("least")) & (F.array_position("block", F.col("word")) == at - start + 1)))
+    tokens = (blocks.select(*keys, "step", "start", F.explode(F.array_distinct("block")).alias("word")).join(ranks, "word")
+              .groupBy(*keys, "step", "start").agg(F.array_sort(F.collect_set("token")).alias("tokens")))
+
+    shared = tokens.select(*keys, "step", "tokens", F.posexplode("tokens").alias("at", "token")).join(
+        broadcast_if_small(prefix), ["step", "token"])
+    left = F.least(F.size("tokens") - at, F.col("n") - F.col("place"))
+    near = shared.where((F.size("tokens") >= F.col("least")) & (left >= F.col("least") - F.col("place")))
+    compared = near.drop("step", "least").join(broadcast_if_small(ranked), "notice").withColumn(
+        "overlap", F.size(F.array_intersect("tokens", "ranks")))
+    return (compared.where("overlap >= least").groupBy(*keys)
             .agg(F.collect_set("label").alias("labels"), F.max(F.col("overlap") / F.size("ranks")).alias("score")))
 
 
@@ -120,9 +134,11 @@ def _places() -> Column:
     return F.when(possible, everywhere)
 
 
-def scanned(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def scanned(docs: DataFrame, notices: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """License phrases and notices of every row of ``docs``.
 
+    ``notices`` is a table of label and text, by default the usual ones.
+
     Returns doc_id, n_words, n_base (places of phrases), first_word and
     last_word (the first and last such place, from 0, or null), base_labels,
     labels (those of notices too; both sorted and joined by commas) and score:
@@ -132,7 +148,7 @@ def scanned(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
     keyed = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"),
                         F.coalesce(F.col(doc_id).cast("long"), F.lit(-2**63)).alias("doc"),
                         F.xxhash64(text).alias("text_key"))
-    matches = notice_matches(keyed, ["doc", "text_key"])
+    matches = notice_matches(keyed, ["doc", "text_key"], notices)
     own = keyed.select("doc_id", "doc", "text_key", _words("text").alias("words")).select(
         "doc_id", "doc", "text_key", F.size("words").cast("long").alias("n_words"),
         F.coalesce(_places(), F.expr("cast(array() as array<struct<first: bigint, label: string>>)")).alias("places"))

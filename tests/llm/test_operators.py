@@ -309,6 +309,36 @@ def test_license_notices(spark):
     assert get(4)[4] == "bsd" and 0.9 <= rows[4]["score"] < 1 and get(5)[4] == "cc-by-nc" and get(6)[4] == ""
 
 
+def test_notices_of_any_length_are_found_in_every_block(spark):
+    """Made-up notices of 1 to 300 words, whole and edited, among noise of the same words; each block is compared by hand."""
+    rng = random.Random(5)
+    word = lambda: f"w{int(rng.paretovariate(0.6)) % 900}"
+    notices = [(f"n{i}", " ".join(word() for _ in range(n))) for i, n in enumerate([1, 2, 4, 5, 8, 9, 30, 31, 32, 33, 100, 128, 300] * 3)]
+    notices += [notices[20], ("empty", ""), ("none", None), (None, notices[9][1])]
+    texts = [None, "", "w1"]
+    for _, notice in notices[:39] * 2:
+        words = [w if rng.random() < 0.93 else "edited" for w in notice.split()]
+        texts.append(" ".join([word() for _ in range(rng.randrange(400))] + words + [word() for _ in range(rng.randrange(400))]))
+    texts.append(" ".join([notices[12][1]] * 20))
+
+    want = {}
+    for i, text in enumerate(texts):
+        words = (text or "").split()
+        for label, notice in notices:
+            own, step = set((notice or "").split()), 4
+            while step < len((notice or "").split()):
+                step *= 2
+            for start in range(0, len(words) if own else 0, step):
+                share = len(own & set(words[start:start + 2 * step])) / len(own)
+                if share >= 0.9 - 1e-9:
+                    labels, score = want.get(i, (set(), 0))
+                    want[i] = (labels | ({label} - {None}), max(score, share))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.notice_matches(docs, ["doc_id"], spark.createDataFrame(notices, "label string, text string")).collect()
+    assert {r.doc_id: (set(r.labels), pytest.approx(r.score)) for r in found} == want and len(want) > 40
+    assert licenses.notice_matches(docs, ["doc_id"], spark.createDataFrame([], "label string, text string")).count() == 0
+
+
 def test_pipeline_keeps_columns(spark, docs, tmp_path):
     current = docs
     for k, (_, stage) in enumerate(corpus_pipeline.STAGES):
