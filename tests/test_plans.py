@@ -42,3 +42,12 @@ def test_each_staged_line_is_split_once(spark, data_dir):
     for name in ("csv_scan_staged", "csv_drop_malformed", "csv_reject_report"):
         plan = getattr(jobs, name)(spark, root)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("regexp_extract_all") == 2, name  # the line's own fields, and its header's
+
+
+def test_answers_are_unpacked_last(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for name in ("answer_list_requests", "store_list_requests"):
+        plan = _plan(getattr(jobs, name)(spark, root))
+        after = plan[:plan.index("Generate explode(_rows")]
+        for costly in ("Exchange", "Sort", "Window", "Join"):
+            assert costly not in after, (name, costly)
