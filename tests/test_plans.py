@@ -46,7 +46,7 @@ def test_each_staged_line_is_split_once(spark, data_dir):
 
 def test_answers_are_unpacked_last(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
-    for name in ("answer_list_requests", "store_list_requests"):
+    for name in ("statement_rows", "answer_list_requests", "store_list_requests"):
         plan = _plan(getattr(jobs, name)(spark, root))
         after = plan[:plan.index("Generate explode(_rows")]
         for costly in ("Exchange", "Sort", "Window", "Join"):

@@ -1,9 +1,10 @@
 """Bulk range answers against a brute-force evaluation on random made-up requests."""
 
 import random
+from datetime import datetime, timezone
 from decimal import Decimal
 
-from hourtally.operators import ranges
+from hourtally.operators import ranges, reports
 from hourtally.schema import PURCHASE
 
 
@@ -59,3 +60,17 @@ def test_ranges_match_brute_force(spark):
     both = ranges.range_totals(req_df, tx, "ts_s", "spend", with_bucket_start=True).collect()
     assert {r.request_id: r.total for r in both if r.total is not None} == want_tot
     assert {r.request_id: r.bucket_total for r in both if r.bucket_total is not None} == want_buckets
+
+
+def test_lines_are_numbered_across_packed_arrays(spark):
+    rng = random.Random(3)
+    purchases = [("u", 3600 + rng.randint(0, 3599), rng.choice([None, Decimal("1.00"), Decimal("2.00")])) for _ in range(2 * ranges.PACKED_ROWS + 500)]
+    purchases += [("u", t, Decimal("3.00")) for t in (-5, 10, 7200, 90_000)] + [("v", 3700, None)]
+    asked = [(1, "u", -10, 10**6), (2, "u", 5000, 7201), (3, "u", 6900, 6901), (4, "u", 7000, 90_001), (5, "v", 0, 9000), (6, "u", 100, 3600), (7, "u", 11, 4000)]
+    got = reports.request_statements(spark.createDataFrame(asked, "request_id long, user_id string, from_s long, to_s long"),
+                                     spark.createDataFrame(purchases, PURCHASE)).collect()
+    want = []
+    for rid, user, lo, hi in asked:
+        hits = sorted(((t, s is None, s or 0, s) for u, t, s in purchases if u == user and lo <= t < hi))
+        want += [(rid, i, user, datetime.fromtimestamp(h[0], timezone.utc).strftime("%Y-%m-%dT%H:%M:%S"), h[3]) for i, h in enumerate(hits, 1)]
+    assert sorted(map(tuple, got), key=lambda r: r[:2]) == want
