@@ -28,13 +28,16 @@ def dated_hourly_sums(tx: DataFrame, runs: DataFrame) -> DataFrame:
     later ones, so it counts hours when summed.
     """
     run = F.struct("started_ts", "from_s", "to_s")
-    by_day = window_days(runs.select("started_ts", "from_s", "to_s")).groupBy("_day").agg(F.collect_list(run).alias("_runs"))
+    by_day = window_days(runs.select("started_ts", "from_s", "to_s")).groupBy("_day").agg(
+        F.sort_array(F.collect_set(run)).alias("_runs"))  # the first that stores a purchase is the earliest
     rows = usable(tx).select("user_id", "ts_s", "spend", "ingest_ts").withColumn("_day", floor_div(F.col("ts_s"), DAY))
     stored_by = F.filter("_runs", lambda r: (F.col("ts_s") > r["from_s"]) & (F.col("ts_s") < r["to_s"])
                          & (F.col("ingest_ts") <= r["started_ts"]))
-    first = F.slice(F.array_sort(F.transform(stored_by, lambda r: r["started_ts"])), 1, 1)
-    sums = (rows.join(broadcast_if_small(by_day), "_day").withColumn("visible_ts", F.explode(first))
-            .groupBy("user_id", hour_start(F.col("ts_s")).alias("hour_s"), "visible_ts").agg(F.sum("spend").cast(TOTAL).alias("spend")))
+    # Dealt by hour at once, which suits both the sums and the comparison of an hour's parts.
+    sums = (rows.join(broadcast_if_small(by_day), "_day").withColumn("visible_ts", F.get(stored_by, F.lit(0))["started_ts"])
+            .where("visible_ts is not null").select("user_id", hour_start(F.col("ts_s")).alias("hour_s"), "visible_ts", "spend")
+            .repartition("user_id", "hour_s")
+            .groupBy("user_id", "hour_s", "visible_ts").agg(F.sum("spend").cast(TOTAL).alias("spend")))
     opened = F.min("visible_ts").over(Window.partitionBy("user_id", "hour_s"))
     return sums.withColumn("hours", (F.col("visible_ts") == opened).cast("int"))
 
@@ -50,13 +53,12 @@ def answers_as_served(requests: DataFrame, stored: DataFrame) -> DataFrame:
     answerable = requests.where("user_id is not null and from_s is not null and to_s is not null").select(
         "request_id", "requested_ts", "user_id", "from_s", "to_s")
     asked = materialize(answerable, "requests")
-    rows = materialize(requested_rows(stored, asked, "hour_s"), "dated-sums")
     zero = F.lit(0).cast(TOTAL)
-    extent = time_extent(rows, "hour_s")
+    extent = time_extent(stored, "hour_s")
     if extent is None:
         return asked.select("request_id", F.lit(0).cast("long").alias("hours"), zero.alias("served"), zero.alias("settled"))
     base, last = (s // HOUR for s in extent)
-    pyramid = (in_pyramid(rows, floor_div(F.col("hour_s"), HOUR), base, pyramid_levels(base, last))
+    pyramid = (in_pyramid(requested_rows(stored, asked, "hour_s"), floor_div(F.col("hour_s"), HOUR), base, pyramid_levels(base, last))
                .groupBy("user_id", "lvl", "blk", "visible_ts").agg(F.sum("spend").alias("spend"), F.sum("hours").alias("hours")))
     blocks = whole_hour_blocks(valid_requests(asked), base, last, keep=("requested_ts",))
     in_time = F.col("visible_ts") <= F.col("requested_ts")

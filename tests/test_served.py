@@ -151,3 +151,10 @@ def test_merged_sketches_keep_their_error(spark):
     for r in percentiles.range_percentiles(asked, percentiles.hourly_sketches(tx)).collect():
         assert r.purchases == 60_000 and abs(r.value / 60_000 - r.p) < 0.01
     assert percentiles.range_percentiles(asked, percentiles.hourly_sketches(tx.limit(0))).count() == 0
+
+
+def test_stored_sums_are_dealt_once(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    sums = served.dated_hourly_sums(read_table(spark, root, "transactions"), read_table(spark, root, "batch_runs"))
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
