@@ -28,9 +28,13 @@ def keep_rows(df: DataFrame, condition) -> DataFrame:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Valid purchases by field name: (message_id, topic, user_id, ts_s, spend)."""
-    d = with_decoded(messages)
-    return keep_rows(d, F.col("_d.reason").isNull()).select(
+    """Valid purchases by field name: (message_id, topic, user_id, ts_s, spend).
+
+    The decoded fields come out of a generator, so a caller's filter on them
+    stays above the decoding instead of repeating it for each field it names.
+    """
+    valid = F.explode(F.when(F.col("_d.reason").isNull(), F.array("_d"))).alias("_d")
+    return with_decoded(messages).select("message_id", "topic", valid).select(
         "message_id", "topic", F.col("_d.user_id").alias("user_id"), F.col("_d.ts_s").alias("ts_s"),
         F.col("_d.spend").alias("spend"))
 

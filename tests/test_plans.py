@@ -44,6 +44,13 @@ def test_each_staged_line_is_split_once(spark, data_dir):
         assert plan.count("regexp_extract_all") == 2, name  # the line's own fields, and its header's
 
 
+def test_a_filter_on_decoded_fields_does_not_repeat_the_decoding(spark, data_dir):
+    decoded = jobs.json_decode_messages(spark, os.path.join(data_dir, "sf0.001"))
+    steps = [d._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson(")
+             for d in (decoded, decoded.where("ts_s - ts_s % 3600 + 3600 <= 1750000000 and spend > 1"))]
+    assert steps == [1, 1]
+
+
 def test_answers_are_unpacked_last(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     for name in ("statement_rows", "answer_list_requests", "store_list_requests"):
