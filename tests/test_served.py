@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hourtally import jobs
 from hourtally.functions.search import count_before
 from hourtally.operators import audits, percentiles, queues, served
+from hourtally.operators.ranges import materialize
 from hourtally.operators.requests import resolve_time_ranges
 from hourtally.sources import bulkload
 from hourtally.tables import read_table
@@ -124,6 +125,25 @@ def test_unusual_hours_exceed_the_factor(spark):
     assert got == {("u", 3 * H, D("233.34"), 3): pytest.approx(140 / 3), ("w", week, D("5.01"), 1): 1.0}
 
 
+def test_load_files_are_written_from_sorted_blocks(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(bulkload, "materialize", lambda df, label: written.append(materialize(df, label)) or written[-1])
+    cells = spark.range(40_000).select(  # the key m fills several blocks and files
+        F.when(F.col("id") % 2 == 0, "m").otherwise(F.concat(F.lit("k"), F.col("id") * 7919 % 40_000)).alias("row_key"),
+        F.lit("f").alias("family"), F.lit("dc").alias("qualifier"), F.col("id").cast("string").alias("value"))
+    bulkload.write_load_files(cells, str(tmp_path / "load"), 8)
+    blocks = written[0].select("n").collect()
+    assert sum(b.n for b in blocks) == 40_000 and len(blocks) < 100  # what the tasks of the files put in order
+    rows = sorted(bulkload.read_load_files(spark, str(tmp_path / "load")).collect(), key=lambda r: (r.file_no, r.position))
+    assert sorted(int(r.value) for r in rows) == list(range(40_000))
+    assert [r.row_key for r in rows] == sorted(r.row_key for r in rows)
+    assert len({r.file_no for r in rows if r.row_key == "m"}) == 1
+    sizes = Counter(r.file_no for r in rows)
+    assert set(sizes) == set(range(1, len(sizes) + 1)) and max(sizes.values()) <= 2 * 5_000 + 100 + 20_000
+    bulkload.write_load_files(cells.limit(0), str(tmp_path / "load"), 8)
+    assert bulkload.read_load_files(spark, str(tmp_path / "load")).count() == 0
+
+
 def test_percentile_answers_are_within_one_percent(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     spends = {}
