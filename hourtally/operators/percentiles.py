@@ -90,23 +90,29 @@ def range_percentiles(requests: DataFrame, sketches: DataFrame, ps=DEFAULT_PS, k
     """(request_id, p, purchases, value) for each request whose user spent something in its range.
 
     ``sketches`` are as :func:`hourly_sketches` returns them; hours count that
-    start in [from_s, to_s).  They are merged in levels first, so a request
-    merges few, however long its range.  ``purchases`` is exact; a merged sketch
-    keeps the rank error of a single one.
+    start in [from_s, to_s).  They are merged in levels first, so a range
+    merges few, however long it is.  Requests of one user for the same hours
+    share one merged sketch.  ``purchases`` is exact; a merged sketch keeps the
+    rank error of a single one.
     """
     asked = materialize(valid_requests(requests).select("request_id", "user_id", "from_s", "to_s"), "requests")
-    rows = materialize(requested_rows(sketches, asked, "hour_s"), "requested-sketches")
-    extent = time_extent(rows, "hour_s")
+    extent = time_extent(sketches, "hour_s")
     merged = F.kll_merge_agg_double("sketch", F.lit(k)).alias("sketch")
     if extent is None:
         return asked.sparkSession.createDataFrame([], "request_id long, p double, purchases long, value double")
     base, last = (s // HOUR for s in extent)
-    levels = in_pyramid(rows, floor_div(F.col("hour_s"), HOUR), base, pyramid_levels(base, last)).select(
-        "user_id", "lvl", "blk", "sketch")
-    pyramid = levels.where("lvl = 0").unionByName(levels.where("lvl > 0").groupBy("user_id", "lvl", "blk").agg(merged))
-    found = (pyramid.join(whole_hour_blocks(asked, base, last), ["user_id", "lvl", "blk"])
-             .groupBy("request_id").agg(merged))
+    # Bounds are cut to the hours with sketches, so that open-ended ranges coincide too, and moved to the next hour start.
+    cut = lambda c: F.least(F.greatest(c, F.lit(base * HOUR)), F.lit((last + 1) * HOUR))
+    next_hour = lambda c: floor_div(cut(c) + (HOUR - 1), HOUR) * HOUR
+    asked = asked.withColumns({"from_s": next_hour("from_s"), "to_s": next_hour("to_s")})
+    ranges = materialize(valid_requests(asked).groupBy("user_id", "from_s", "to_s").agg(F.min("request_id").alias("request_id")), "ranges")
+    pyramid = (in_pyramid(requested_rows(sketches, ranges, "hour_s"), floor_div(F.col("hour_s"), HOUR), base, pyramid_levels(base, last))
+               .groupBy("user_id", "lvl", "blk").agg(merged))
     array = F.array(*[F.lit(float(p)) for p in ps])
-    return found.select("request_id", F.kll_sketch_get_n_double("sketch").alias("purchases"), F.explode(F.arrays_zip(
-        array.alias("p"), F.kll_sketch_get_quantile_double("sketch", array).alias("value"))).alias("pv")).select(
+    found = (pyramid.join(whole_hour_blocks(ranges, base, last), ["user_id", "lvl", "blk"]).groupBy("request_id").agg(merged)
+             .select("request_id", F.kll_sketch_get_n_double("sketch").alias("purchases"),
+                     F.kll_sketch_get_quantile_double("sketch", array).alias("value")))
+    answers = ranges.join(found, "request_id").drop("request_id")
+    return asked.join(answers, ["user_id", "from_s", "to_s"]).select(
+        "request_id", "purchases", F.explode(F.arrays_zip(array.alias("p"), "value")).alias("pv")).select(
         "request_id", "pv.p", "purchases", "pv.value")

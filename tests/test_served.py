@@ -144,6 +144,18 @@ def test_load_files_are_written_from_sorted_blocks(spark, tmp_path, monkeypatch)
     assert bulkload.read_load_files(spark, str(tmp_path / "load")).count() == 0
 
 
+def test_requests_for_the_same_hours_share_a_sketch(spark, monkeypatch):
+    written = {}
+    monkeypatch.setattr(percentiles, "materialize", lambda df, label: written.setdefault(label, materialize(df, label)))
+    tx = spark.createDataFrame([("u", 10, D("1.00")), ("u", H, D("3.00")), ("v", 10, D("5.00"))], "user_id string, ts_s long, spend decimal(18,2)")
+    asked = spark.createDataFrame([(i, "u", -i, H + 1 + i) for i in range(50)] + [(50, "v", -5, 10**12), (51, "u", 1, 2 * H), (52, "u", 1, 9),
+                                                                                     (53, "u", 2**63 - 9, 2**63 - 1), (54, "u", -2**63, 2**63 - 1)],
+                                  "request_id long, user_id string, from_s long, to_s long")
+    got = {(r.request_id, r.purchases, r.value) for r in percentiles.range_percentiles(asked, percentiles.hourly_sketches(tx), ps=(0.9,)).collect()}
+    assert got == {(i, 2, 3.0) for i in [*range(50), 54]} | {(50, 1, 5.0), (51, 1, 3.0)}
+    assert written["ranges"].count() == 3
+
+
 def test_percentile_answers_are_within_one_percent(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     spends = {}
