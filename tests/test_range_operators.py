@@ -4,6 +4,8 @@ import random
 from datetime import datetime, timezone
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from hourtally.operators import ranges, reports
 from hourtally.schema import PURCHASE
 
@@ -74,3 +76,10 @@ def test_lines_are_numbered_across_packed_arrays(spark):
         hits = sorted(((t, s is None, s or 0, s) for u, t, s in purchases if u == user and lo <= t < hi))
         want += [(rid, i, user, datetime.fromtimestamp(h[0], timezone.utc).strftime("%Y-%m-%dT%H:%M:%S"), h[3]) for i, h in enumerate(hits, 1)]
     assert sorted(map(tuple, got), key=lambda r: r[:2]) == want
+
+
+def test_answers_of_a_heavy_user_are_unpacked_by_many_tasks(spark):
+    purchases = spark.range(4000).select(F.lit("u").alias("user_id"), (F.col("id") * 360).alias("ts_s"), F.lit(Decimal("1.00")).cast("decimal(18,2)").alias("spend"))
+    asked = spark.createDataFrame([(i, "u", 0, 10**7) for i in range(20)], "request_id long, user_id string, from_s long, to_s long")
+    answers = [r["count"] for r in ranges.rows_in_ranges(asked, purchases).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(answers) == 80_000 and max(answers) < 20_000
